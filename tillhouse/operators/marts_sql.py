@@ -26,37 +26,48 @@ def _mean_eur(cents: str, n: str) -> str:
     )
 
 
-REVENUE_BY_STORE_SQL = CLEAN_CTES + f"""
-, g AS (SELECT store_id, {_sum_cents()} AS c, count(*) AS n FROM clean_sales GROUP BY store_id)
-SELECT g.store_id, st.store_name, st.city, st.format,
-       {_eur('g.c')} AS total_revenue_eur, CAST(g.n AS BIGINT) AS transaction_count,
-       CAST({_mean_eur('g.c', 'g.n')} AS DOUBLE) AS avg_transaction_eur
-FROM g LEFT JOIN clean_stores st ON g.store_id = st.store_id
-ORDER BY total_revenue_eur DESC, g.store_id ASC NULLS LAST
+# The four gold marts as common table expressions on top of the clean tables.
+MART_CTES = CLEAN_CTES + f"""
+, store_totals AS (
+  SELECT store_id, {_sum_cents()} AS c, count(*) AS n FROM clean_sales GROUP BY store_id
+), store_mart AS (
+  SELECT g.store_id, st.store_name, st.city, st.format,
+         {_eur('g.c')} AS total_revenue_eur, CAST(g.n AS BIGINT) AS transaction_count,
+         CAST({_mean_eur('g.c', 'g.n')} AS DOUBLE) AS avg_transaction_eur
+  FROM store_totals g LEFT JOIN clean_stores st ON g.store_id = st.store_id
+), category_mart AS (
+  SELECT category, {_eur(_sum_cents())} AS total_revenue_eur,
+         CAST(sum(quantity) AS BIGINT) AS units_sold,
+         CAST(count(DISTINCT product_id) AS BIGINT) AS product_count
+  FROM enriched_sales GROUP BY category
+), month_mart AS (
+  SELECT year, month, {_eur(_sum_cents())} AS total_revenue_eur,
+         CAST(count(*) AS BIGINT) AS transaction_count
+  FROM clean_sales GROUP BY year, month
+), product_totals AS (
+  SELECT product_id, {_sum_cents()} AS c, CAST(sum(quantity) AS BIGINT) AS u
+  FROM clean_sales GROUP BY product_id
+), product_mart AS (
+  SELECT g.product_id, p.product_name, p.category, p.price_eur,
+         {_eur('g.c')} AS total_revenue_eur, g.u AS units_sold
+  FROM product_totals g LEFT JOIN clean_products p ON g.product_id = p.product_id
+)
 """
 
-REVENUE_BY_CATEGORY_SQL = CLEAN_CTES + f"""
-SELECT category, {_eur(_sum_cents())} AS total_revenue_eur,
-       CAST(sum(quantity) AS BIGINT) AS units_sold,
-       CAST(count(DISTINCT product_id) AS BIGINT) AS product_count
-FROM enriched_sales GROUP BY category
-ORDER BY total_revenue_eur DESC, category ASC NULLS LAST
+REVENUE_BY_STORE_SQL = MART_CTES + """
+SELECT * FROM store_mart ORDER BY total_revenue_eur DESC, store_id ASC NULLS LAST
 """
 
-REVENUE_BY_MONTH_SQL = CLEAN_CTES + f"""
-SELECT year, month, {_eur(_sum_cents())} AS total_revenue_eur,
-       CAST(count(*) AS BIGINT) AS transaction_count
-FROM clean_sales GROUP BY year, month
-ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST
+REVENUE_BY_CATEGORY_SQL = MART_CTES + """
+SELECT * FROM category_mart ORDER BY total_revenue_eur DESC, category ASC NULLS LAST
+"""
+
+REVENUE_BY_MONTH_SQL = MART_CTES + """
+SELECT * FROM month_mart ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST
 """
 
-REVENUE_BY_PRODUCT_SQL = CLEAN_CTES + f"""
-, g AS (SELECT product_id, {_sum_cents()} AS c, CAST(sum(quantity) AS BIGINT) AS u
-        FROM clean_sales GROUP BY product_id)
-SELECT g.product_id, p.product_name, p.category, p.price_eur,
-       {_eur('g.c')} AS total_revenue_eur, g.u AS units_sold
-FROM g LEFT JOIN clean_products p ON g.product_id = p.product_id
-ORDER BY total_revenue_eur DESC, g.product_id ASC NULLS LAST
+REVENUE_BY_PRODUCT_SQL = MART_CTES + """
+SELECT * FROM product_mart ORDER BY total_revenue_eur DESC, product_id ASC NULLS LAST
 """
 
 REVENUE_BY_STORE_MONTH_SQL = CLEAN_CTES + f"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cleaning, enrich, marts
+from tillhouse.operators import analytics, audits, cleaning, dashboard, enrich, marts, quality
 from tillhouse.plans import layers
 from tillhouse.session import new_run_root, run_timestamp
 from tillhouse.sources.files import overwrite_table, read_table, table_path
@@ -178,3 +178,178 @@ def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the whole refresh into a fresh root and reports the ten tables."""
     root = new_run_root(spark, "refresh")
     return layers.full_refresh(spark, Landing(spark, folder), root)
+
+
+# ------------------------------------------------------------ dashboard
+
+
+def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return layers.gold_marts(inputs.sales, inputs.stores, inputs.products)[name]
+
+
+def dashboard_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_kpis(_mart(spark, folder, "revenue_by_store"))
+
+
+def top10_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.top_products(_mart(spark, folder, "revenue_by_product"), 10)
+
+
+def monthly_revenue_chart_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.monthly_revenue_chart(_mart(spark, folder, "revenue_by_month"))
+
+
+def category_revenue_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.category_revenue_share(_mart(spark, folder, "revenue_by_category"))
+
+
+def store_revenue_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.store_revenue_bars(_mart(spark, folder, "revenue_by_store"))
+
+
+# ------------------------------------------------------------ analytics
+
+
+def store_month_over_month_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    by_store_month = marts.revenue_by_store_month(CleanInputs(spark, folder).sales)
+    return analytics.store_month_over_month_growth(by_store_month)
+
+
+def store_cumulative_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_cumulative_revenue(CleanInputs(spark, folder).sales)
+
+
+def top3_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return analytics.top_products_per_category(inputs.sales, inputs.products, 3)
+
+
+def store_rank_within_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return analytics.store_rank_within_city(inputs.sales, inputs.stores)
+
+
+def product_pareto_abc_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_pareto_abc(_mart(spark, folder, "revenue_by_product"))
+
+
+def store_ticket_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_ticket_percentiles(CleanInputs(spark, folder).sales)
+
+
+def category_month_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return analytics.category_month_rollup(inputs.sales, inputs.products)
+
+
+def category_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return analytics.category_month_pivot(inputs.sales, inputs.products)
+
+
+def daily_revenue_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_anomalies(CleanInputs(spark, folder).sales)
+
+
+def daily_revenue_moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_moving_average(CleanInputs(spark, folder).sales)
+
+
+def price_change_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return analytics.price_change_impact(inputs.sales, inputs.landing.price_history)
+
+
+def month_close_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.month_close_restatement(Landing(spark, folder).transactions)
+
+
+# --------------------------------------------------------------- audits
+
+
+def city_name_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.city_name_check(CleanInputs(spark, folder).stores)
+
+
+def line_revenue_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.line_revenue_audit(CleanInputs(spark, folder).sales)
+
+
+def price_asof_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return audits.price_asof_audit(inputs.sales, inputs.landing.price_history)
+
+
+def orphan_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return audits.orphan_sales_report(inputs.sales, inputs.stores, inputs.products)
+
+
+def conflicting_sales_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.conflicting_sales_duplicates(Landing(spark, folder).transactions)
+
+
+def landing_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    landing = Landing(spark, folder)
+    return audits.landing_file_reconciliation(
+        landing.landing_files, landing.transactions, landing.app_orders
+    )
+
+
+def raw_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.raw_column_profile(Landing(spark, folder).transactions)
+
+
+def store_dimension_issues_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.store_dimension_issues(Landing(spark, folder).stores)
+
+
+def product_dimension_issues_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.product_dimension_issues(Landing(spark, folder).products)
+
+
+def quarantine_rejected_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantine table of rejected till rows and returns it."""
+    rejected = cleaning.sales_rejections(Landing(spark, folder).transactions)
+    return _write_and_read(spark, rejected, "quarantine", "quarantine", "sales")
+
+
+def cleaning_loss_by_reason_job(spark: SparkSession, folder: str) -> DataFrame:
+    landing = Landing(spark, folder)
+    return cleaning.cleaning_losses(landing.stores, landing.products, landing.transactions)
+
+
+# -------------------------------------------------------------- quality
+
+
+def platform_health_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs a full refresh into a fresh root, then checks its ten tables."""
+    root = new_run_root(spark, "health")
+    layers.full_refresh(spark, Landing(spark, folder), root).collect()
+    return quality.platform_health_report(spark, root)
+
+
+def sales_freshness_check_job(
+    spark: SparkSession, folder: str, max_age_hours: float = 24.0
+) -> DataFrame:
+    """Freshness of the till data as of the newest file in the manifest."""
+    landing = Landing(spark, folder)
+    as_of = landing.landing_files.agg(F.max("landed_at")).collect()[0][0]
+    return quality.sales_freshness_check(landing.transactions, as_of, max_age_hours)
+
+
+def mart_consistency_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes gold in a fresh root and checks the marts against each other."""
+    root = new_run_root(spark, "consistency")
+    layers.full_refresh(spark, Landing(spark, folder), root).collect()
+    gold = {
+        name: read_table(spark, table_path(root, "gold", name))
+        for name in layers.gold_table_names()
+    }
+    return quality.mart_consistency_check(
+        gold["revenue_by_store"],
+        gold["revenue_by_category"],
+        gold["revenue_by_month"],
+        gold["revenue_by_product"],
+    )
