@@ -40,6 +40,11 @@ SALE_VALUE_COLUMNS = [
 ]
 SALES_COLUMNS = ["transaction_id", *SALE_VALUE_COLUMNS, "year", "month", "ingested_at"]
 RAW_SALES_COLUMNS = ["transaction_id", *SALE_VALUE_COLUMNS, "file_id", "received_at"]
+SALES_SPEC_DDL = (
+    "transaction_id string, order_date date, store_id string, product_id string, "
+    "quantity int, unit_price_eur double, discount_pct double, revenue_eur double, "
+    "payment_method string, year int, month int, ingested_at timestamp"
+)
 
 
 def ingest_stamp(at: _dt.datetime | None) -> Column:

@@ -8,11 +8,16 @@ DataFrame (read back from what it wrote, where it writes).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import analytics, audits, cleaning, dashboard, enrich, marts, quality
-from tillhouse.plans import layers
+from tillhouse.operators import channels, synthetic
+from tillhouse.plans import catalog, export, incremental, layers
+from tillhouse.sources import app_orders, contracts
+from tillhouse.specs import SALES
 from tillhouse.session import new_run_root, run_timestamp
 from tillhouse.sources.files import overwrite_table, read_table, table_path
 from tillhouse.sources.raw import Landing
@@ -353,3 +358,92 @@ def mart_consistency_check_job(spark: SparkSession, folder: str) -> DataFrame:
         gold["revenue_by_month"],
         gold["revenue_by_product"],
     )
+
+
+# -------------------------------------------------------------- catalog
+
+
+def _refreshed_root(spark: SparkSession, folder: str, label: str) -> str:
+    root = new_run_root(spark, label)
+    layers.full_refresh(spark, Landing(spark, folder), root).collect()
+    return root
+
+
+def register_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes all layers, then registers silver and gold in the catalog."""
+    root = _refreshed_root(spark, folder, "catalog")
+    return catalog.register_catalog(spark, Landing(spark, folder).catalog_entries, root)
+
+
+def list_catalog_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers the platform tables, then lists each schema's tables."""
+    root = _refreshed_root(spark, folder, "listing")
+    entries = Landing(spark, folder).catalog_entries
+    catalog.register_catalog(spark, entries, root).collect()
+    return catalog.list_catalog_tables(spark, entries)
+
+
+def table_access_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.table_access_report(Landing(spark, folder).catalog_entries)
+
+
+def data_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes all layers and describes every silver and gold column."""
+    return catalog.data_dictionary(spark, _refreshed_root(spark, folder, "dictionary"))
+
+
+# ------------------------------------------------ files, formats, loads
+
+
+def generate_synthetic_sales_job(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """As many synthetic transactions as raw till rows, over the clean masters."""
+    inputs = CleanInputs(spark, folder)
+    n = inputs.landing.transactions.count()
+    return synthetic.generate_sales(
+        spark,
+        inputs.stores,
+        inputs.products,
+        n,
+        _dt.date(2024, 1, 1),
+        _dt.date(2024, 12, 31),
+        seed,
+    )
+
+
+def ingest_app_orders_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parses app orders; writes parsed rows as bronze and bad lines to quarantine."""
+    raw = Landing(spark, folder).app_orders
+    root = new_run_root(spark, "app-orders")
+    overwrite_table(app_orders.malformed_app_orders(raw), table_path(root, "quarantine", "app_orders"))
+    parsed_path = table_path(root, "bronze", "app_orders")
+    overwrite_table(app_orders.parse_app_orders(raw), parsed_path)
+    return read_table(spark, parsed_path)
+
+
+def unified_channel_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    app_rows = app_orders.parse_app_orders(inputs.landing.app_orders)
+    return channels.unified_channel_sales(inputs.sales, app_rows)
+
+
+def enforce_table_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks raw till rows against the silver sales contract; refuses the write."""
+    root = new_run_root(spark, "schema-check")
+    raw = Landing(spark, folder).transactions
+    return contracts.write_checked(spark, raw, SALES.schema, table_path(root, "silver", "sales"))
+
+
+def export_gold_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes gold and exports the four marts as CSV, checking the round trip."""
+    root = _refreshed_root(spark, folder, "export")
+    gold = {
+        name: read_table(spark, table_path(root, "gold", name))
+        for name in layers.gold_table_names()
+    }
+    return export.export_marts_csv(spark, gold, f"{root}/export")
+
+
+def incremental_sales_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all till files into silver sales batch by batch, into a fresh root."""
+    root = new_run_root(spark, "incremental")
+    return incremental.incremental_sales_upsert(spark, Landing(spark, folder), root)

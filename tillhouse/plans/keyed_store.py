@@ -1,0 +1,149 @@
+"""A keyed table that absorbs batches of new versions: an upsert store.
+
+Without a transactional table format, an upsert is done the way a data team
+would on plain Parquet: the table is hash-partitioned into buckets by key,
+and a batch rewrites only the buckets its keys fall into. The merged
+buckets are first written to a staging folder and then swapped in with a
+dynamic partition overwrite, so a reader never sees a half-merged bucket
+and a batch that is interrupted can simply run again: merging the same
+versions twice gives the same result. Each bucket written carries one
+marker row, so a bucket whose rows all disappeared is still replaced.
+
+Batches that completed are recorded in a commit log; callers use it to skip
+work that was already committed when they restart.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "_bucket"
+MARKER = "_marker"
+
+
+class KeyedStore:
+    """Latest version per key under a version order, bucketed by key hash."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        order: list[Column],
+        buckets: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+        self.buckets = buckets
+
+    # ---------------------------------------------------------- reading
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _read_raw(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/data")
+        except AnalysisException:
+            return None
+
+    def rows(self) -> DataFrame | None:
+        """Current rows, without markers and bucket column; None before any write."""
+        raw = self._read_raw()
+        if raw is None:
+            return None
+        return raw.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
+
+    # ---------------------------------------------------------- writing
+
+    def merge(
+        self,
+        batch: DataFrame,
+        keep: Column | None = None,
+        replace_keys: DataFrame | None = None,
+    ) -> None:
+        """Merges ``batch`` versions into the store.
+
+        Per key the first version under the store's order survives. ``keep``
+        optionally filters the merged rows (for example a retention rule).
+        ``replace_keys`` (a frame with the key column) names keys whose rows
+        are replaced by the batch only: existing rows of those keys are
+        dropped first, and the batch is not merged by order with them.
+        """
+        batch = batch.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        touched = sorted(
+            r[0] for r in batch.select(BUCKET).distinct().collect() if r[0] is not None
+        )
+        if not touched:
+            return
+        current = self._read_raw()
+        columns = [c for c in batch.columns if c != BUCKET]
+        if current is not None:
+            old = current.filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER)).select(
+                *columns, BUCKET
+            )
+            if replace_keys is not None:
+                old = old.join(replace_keys.select(self.key).distinct(), self.key, "left_anti")
+            candidates = old.unionByName(batch)
+        else:
+            candidates = batch
+        w = Window.partitionBy(self.key).orderBy(*self.order)
+        merged = (
+            candidates.withColumn("_rank", F.row_number().over(w))
+            .filter("_rank = 1")
+            .drop("_rank")
+        )
+        if keep is not None:
+            merged = merged.filter(keep)
+        fields = [
+            StructField(f.name, f.dataType, True) for f in merged.select(*columns).schema.fields
+        ]
+        markers = self.spark.createDataFrame(
+            [tuple([None] * len(columns)) + (b,) for b in touched],
+            StructType(fields + [StructField(BUCKET, IntegerType(), True)]),
+        )
+        out = merged.withColumn(MARKER, F.lit(False)).unionByName(
+            markers.withColumn(MARKER, F.lit(True))
+        )
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(f"{self.path}/data")
+        )
+
+
+class CommitLog:
+    """Append-only record of committed batches, one small file per batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def committed_values(self, column: str) -> set:
+        log = self.entries()
+        if log is None:
+            return set()
+        return {r[0] for r in log.select(column).distinct().collect()}
+
+    def record(self, rows: Iterable[tuple], schema: str) -> None:
+        self.spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(
+            self.path
+        )

@@ -47,7 +47,12 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """CSV with a header line; types are inferred unless a schema is given."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -55,21 +60,26 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, replacing earlier output.
+def write_csv(df: DataFrame, path: str) -> int:
+    """UTF-8 CSV with a header, replacing earlier output; returns rows written.
 
-    Quotes inside values are doubled, and empty text is written as ``""``
-    so that it reads back as empty text while an unquoted empty field reads
-    back as NULL.
+    Quotes inside values are doubled, surrounding spaces are kept, and empty
+    text is written as ``""`` so that it reads back as empty text while an
+    unquoted empty field reads back as NULL.
     """
+    obs = Observation()
     (
-        df.write.mode("overwrite")
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return int(obs.get["rows"])
 
 
 def read_json(
