@@ -18,6 +18,9 @@ from tillhouse.operators import channels, synthetic
 from tillhouse.plans import catalog, export, incremental, layers
 from tillhouse.sources import app_orders, contracts
 from tillhouse.specs import SALES
+from tillhouse.streaming import bronze, daily, lateness
+from tillhouse.streaming import silver as streaming_silver
+from tillhouse.streaming import sources as streaming_sources
 from tillhouse.session import new_run_root, run_timestamp
 from tillhouse.sources.files import overwrite_table, read_table, table_path
 from tillhouse.sources.raw import Landing
@@ -447,3 +450,50 @@ def incremental_sales_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Loads all till files into silver sales batch by batch, into a fresh root."""
     root = new_run_root(spark, "incremental")
     return incremental.incremental_sales_upsert(spark, Landing(spark, folder), root)
+
+
+# ------------------------------------------------------------ streaming
+
+
+def stream_bronze_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the landing folder's till files into bronze sales, then reads it."""
+    root = new_run_root(spark, "stream-bronze")
+    bronze_path = table_path(root, "bronze", "sales")
+    query = bronze.start_bronze_ingest(
+        streaming_sources.till_stream(spark, folder), bronze_path, f"{root}/checkpoints/bronze"
+    )
+    query.awaitTermination()
+    return read_table(spark, bronze_path)
+
+
+def stream_clean_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps silver sales current from the till stream; returns the final table."""
+    root = new_run_root(spark, "stream-silver")
+    target = streaming_silver.StreamingSilverSales(spark, root)
+    query = streaming_silver.start_streaming_silver(
+        streaming_sources.till_stream(spark, folder), target, f"{root}/checkpoints/silver"
+    )
+    query.awaitTermination()
+    return target.rows()
+
+
+def stream_daily_store_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams daily store revenue with a one-week lateness bound."""
+    root = new_run_root(spark, "stream-daily")
+    target = daily.StreamingDailyRevenue(spark, root)
+    query = daily.start_daily_revenue(
+        streaming_sources.till_stream(spark, folder), target, f"{root}/checkpoints/daily"
+    )
+    query.awaitTermination()
+    return target.result()
+
+
+def stream_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the arrival-delay report per received day."""
+    root = new_run_root(spark, "stream-late")
+    report = f"{root}/reports/late_arrivals"
+    query = lateness.start_late_arrivals(
+        streaming_sources.till_stream(spark, folder), report, f"{root}/checkpoints/late"
+    )
+    query.awaitTermination()
+    return read_table(spark, report)

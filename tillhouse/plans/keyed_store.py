@@ -62,6 +62,23 @@ class KeyedStore:
             return None
         return raw.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
 
+    def rows_in_buckets(self, keys: DataFrame) -> DataFrame | None:
+        """Current rows of the buckets that the keys of ``keys`` fall into.
+
+        Filtering on the bucket column prunes the scan to those partitions.
+        None before the first write.
+        """
+        raw = self._read_raw()
+        if raw is None:
+            return None
+        touched = sorted(
+            r[0]
+            for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+        )
+        return (
+            raw.filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER)).drop(MARKER, BUCKET)
+        )
+
     # ---------------------------------------------------------- writing
 
     def merge(
