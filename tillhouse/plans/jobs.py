@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import analytics, audits, cleaning, dashboard, enrich, marts, quality
-from tillhouse.operators import channels, synthetic
+from tillhouse.operators import channels, models, sketches, synthetic
 from tillhouse.plans import catalog, export, incremental, layers
 from tillhouse.sources import app_orders, contracts
 from tillhouse.specs import SALES
@@ -497,3 +497,36 @@ def stream_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_table(spark, report)
+
+
+# ------------------------------------------------------ sketches, models
+
+
+def approx_distinct_products_per_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_store(CleanInputs(spark, folder).sales)
+
+
+def approx_ticket_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_ticket_quantiles(CleanInputs(spark, folder).sales)
+
+
+def approx_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_products(CleanInputs(spark, folder).sales, 0.01)
+
+
+def discount_quantity_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return models.discount_quantity_regression(inputs.sales, inputs.products)
+
+
+def store_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.store_revenue_forecast(CleanInputs(spark, folder).sales, horizon=3)
+
+
+def product_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_demand_forecast(CleanInputs(spark, folder).sales)
+
+
+def store_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = CleanInputs(spark, folder)
+    return models.store_segments(inputs.sales, inputs.stores, inputs.products, k=4)
