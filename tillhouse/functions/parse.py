@@ -32,14 +32,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters decimal-number text can be made of; anything else rules a value out.
+NUMBER_CHARS = "0123456789.eE+- \t\n\r\f\u000b"
+
+
 def _decimal_as_double(c: Column) -> Column:
     """The double value of decimal-number text, NULL for anything else.
 
-    The pattern check comes first because Spark's own string-to-double cast
-    also accepts NaN, Infinity and Java type suffixes such as ``1d``.
+    Spark's string-to-double cast also accepts NaN, Infinity, hexadecimal
+    and Java type suffixes such as ``1d``; all of those contain a letter
+    other than ``e``. So text made only of digits, point, sign, exponent
+    letter and white space is cast, and the cast rejects every malformed
+    arrangement of those characters, which gives exactly the decimal-number
+    pattern ``DECIMAL_TEXT`` at the cost of a character scan, not a regex.
     """
-    number = F.regexp_extract(c, DECIMAL_TEXT, 1)
-    return F.when(c.rlike(DECIMAL_TEXT), number.try_cast("double"))
+    only_number_chars = F.translate(c, NUMBER_CHARS, "") == F.lit("")
+    return F.when(only_number_chars, c.try_cast("double"))
 
 
 def parse_double(c: Column | str) -> Column:

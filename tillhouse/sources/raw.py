@@ -9,6 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that grow with the data volume, with the key their rows are spread
+# on; the other raw tables are small and fixed.
+GROWING_TABLES = {
+    "raw_transactions": ("transaction_id",),
+    "raw_app_orders": ("file_id", "line_no"),
+    "landing_files": ("file_id",),
+}
+
 RAW_TABLES = (
     "raw_stores",
     "raw_products",
@@ -24,11 +32,35 @@ def raw_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spreads a scan over all task slots when it yields fewer splits than slots.
+
+    A large file written as one row group is read by one task, and every
+    narrow step after the scan (parsing, typing) would then run on one
+    core. Below the cluster's parallelism the rows are hash-partitioned on
+    the table's key: deterministic under task retries, no sort needed, and
+    the later deduplication window on that key reuses the partitioning
+    instead of shuffling again. A scan of many files, as at scale, already
+    has more splits than slots and is left as it is. Filters and column
+    pruning still reach the scan below the shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    if splits >= slots:
+        return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(slots)))
+    return df.repartition(max(partitions, slots), *keys)
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table of a landing folder."""
+    """One raw table of a landing folder; large tables spread over all slots."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
-    return spark.read.parquet(raw_path(folder, name))
+    df = spark.read.parquet(raw_path(folder, name))
+    return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
 
 
 class Landing:
