@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillhouse.operators import marts_sql
 from tillhouse.plans import jobs, layers_sql
 from tillhouse.sources import app_orders_sql
 from tests.oracle import assert_same_rows
@@ -29,3 +30,16 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql, ignore):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql, ignore=ignore)
+
+
+ADDED = [
+    (jobs.channel_mix_by_store_month_job, app_orders_sql.CHANNEL_MIX_BY_STORE_MONTH_SQL),
+    (jobs.store_basket_mix_job, marts_sql.STORE_BASKET_MIX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_added_job_matches_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), folder, sql)

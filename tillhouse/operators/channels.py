@@ -36,3 +36,32 @@ def unified_channel_sales(till_sales: DataFrame, app_rows: DataFrame) -> DataFra
     return both.withColumns(
         {"year": F.year("order_date"), "month": F.month("order_date")}
     ).select(*CHANNEL_COLUMNS)
+
+
+def channel_mix_by_store_month(unified: DataFrame) -> DataFrame:
+    """Per store and month: till and app revenue and transactions, and the app share.
+
+    Input is the unified channel table; rows without an order date are left
+    out. Money is summed in cents and the app share is of revenue.
+    """
+    from tillhouse.functions.money import cents, cents_to_eur
+
+    dated = unified.filter(F.col("order_date").isNotNull())
+    is_app = F.col("channel") == "app"
+    per = dated.groupBy("store_id", "year", "month").agg(
+        F.sum(F.when(~is_app, cents("revenue_eur")).otherwise(F.lit(0))).alias("_till"),
+        F.sum(F.when(is_app, cents("revenue_eur")).otherwise(F.lit(0))).alias("_app"),
+        F.count_if(~is_app).alias("till_transactions"),
+        F.count_if(is_app).alias("app_transactions"),
+    )
+    total = F.col("_till") + F.col("_app")
+    return per.select(
+        "store_id",
+        "year",
+        "month",
+        cents_to_eur(F.col("_till")).alias("till_revenue_eur"),
+        cents_to_eur(F.col("_app")).alias("app_revenue_eur"),
+        F.col("till_transactions").cast("long"),
+        F.col("app_transactions").cast("long"),
+        F.when(total != 0, F.col("_app") / total).alias("app_revenue_share"),
+    )

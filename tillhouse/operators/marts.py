@@ -325,3 +325,28 @@ def revenue_by_weekday(sales: DataFrame) -> DataFrame:
         eur().alias("total_revenue_eur"),
         mean_eur().alias("avg_transaction_eur"),
     )
+
+
+# Quantity bands of a basket line, lowest first: (label, lowest, highest).
+QUANTITY_BANDS = (("1", 1, 1), ("2-3", 2, 3), ("4-6", 4, 6), ("7-10", 7, 10))
+
+
+def store_basket_mix(sales: DataFrame) -> DataFrame:
+    """Share of each store's sales per quantity band, to compare shopping missions.
+
+    Sales with a NULL or out-of-band quantity fall in band ``other``. The
+    share divides by the store's sales; the window runs over the few band
+    rows of each store.
+    """
+    band = F.lit("other")
+    for label, low, high in reversed(QUANTITY_BANDS):
+        band = F.when(F.col("quantity").between(low, high), F.lit(label)).otherwise(band)
+    per_band = aggregate_sales(sales.withColumn("quantity_band", band), ["store_id", "quantity_band"])
+    store_total = F.sum(COUNT).over(Window.partitionBy("store_id"))
+    return per_band.select(
+        "store_id",
+        "quantity_band",
+        F.col(COUNT).alias("transaction_count"),
+        eur().alias("total_revenue_eur"),
+        (F.col(COUNT) / store_total).alias("transaction_share"),
+    )

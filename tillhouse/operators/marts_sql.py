@@ -152,3 +152,19 @@ SELECT weekday,
        CAST({_mean_eur('c', 'n')} AS DOUBLE) AS avg_transaction_eur
 FROM g
 """
+
+STORE_BASKET_MIX_SQL = CLEAN_CTES + f"""
+, b AS (
+  SELECT store_id,
+         CASE WHEN quantity = 1 THEN '1' WHEN quantity BETWEEN 2 AND 3 THEN '2-3'
+              WHEN quantity BETWEEN 4 AND 6 THEN '4-6' WHEN quantity BETWEEN 7 AND 10 THEN '7-10'
+              ELSE 'other' END AS quantity_band,
+         revenue_eur
+  FROM clean_sales
+), g AS (SELECT store_id, quantity_band, count(*) AS n, {_sum_cents()} AS c FROM b
+         GROUP BY store_id, quantity_band)
+SELECT store_id, quantity_band, CAST(n AS BIGINT) AS transaction_count,
+       {_eur('c')} AS total_revenue_eur,
+       n / sum(n) OVER (PARTITION BY store_id) AS transaction_share
+FROM g
+"""

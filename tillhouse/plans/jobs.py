@@ -530,3 +530,15 @@ def product_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 def store_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = CleanInputs(spark, folder)
     return models.store_segments(inputs.sales, inputs.stores, inputs.products, k=4)
+
+
+def channel_mix_by_store_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Till against app revenue per store and month."""
+    inputs = CleanInputs(spark, folder)
+    app_rows = app_orders.parse_app_orders(inputs.landing.app_orders)
+    return channels.channel_mix_by_store_month(channels.unified_channel_sales(inputs.sales, app_rows))
+
+
+def store_basket_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per store by quantity band."""
+    return marts.store_basket_mix(CleanInputs(spark, folder).sales)

@@ -39,24 +39,28 @@ WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 
 INGEST_APP_ORDERS_SQL = PARSED_APP_ORDERS
 
-UNIFIED_CHANNEL_SALES_SQL = CLEAN_CTES + f"""
+# Clean till sales and clean app sales in one table, as a common table expression.
+UNIFIED_CTES = CLEAN_CTES + f"""
 , app AS ({PARSED_APP_ORDERS}),
 app_clean AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY file_id DESC, line_no DESC)
              AS rn
     FROM app WHERE transaction_id IS NOT NULL AND revenue_eur >= 0) WHERE rn = 1
+), unified AS (
+  SELECT 'till' AS channel, transaction_id, order_date, store_id, product_id, quantity,
+         unit_price_eur, discount_pct, revenue_eur, payment_method, year, month
+  FROM clean_sales
+  UNION ALL
+  SELECT 'app', transaction_id, order_date, store_id, product_id, quantity, unit_price_eur,
+         discount_pct, revenue_eur, payment_method,
+         CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER)
+  FROM app_clean
 )
-SELECT 'till' AS channel, transaction_id, order_date, store_id, product_id, quantity,
-       unit_price_eur, discount_pct, revenue_eur, payment_method, year, month
-FROM clean_sales
-UNION ALL
-SELECT 'app', transaction_id, order_date, store_id, product_id, quantity, unit_price_eur,
-       discount_pct, revenue_eur, payment_method,
-       CAST(year(order_date) AS INTEGER), CAST(month(order_date) AS INTEGER)
-FROM app_clean
 """
 
+UNIFIED_CHANNEL_SALES_SQL = UNIFIED_CTES + "SELECT * FROM unified"
+
 # The schema check of raw till rows against the silver sales contract.
 ENFORCE_TABLE_SCHEMA_SQL = """
 SELECT * FROM (VALUES
@@ -76,3 +80,21 @@ SELECT * FROM (VALUES
   ('received_at', NULL, 'timestamp_ntz', 'unexpected')
 ) AS t(column_name, expected_type, actual_type, status)
 """
+
+CHANNEL_MIX_BY_STORE_MONTH_SQL = UNIFIED_CTES + """
+, g AS (
+  SELECT store_id, year, month,
+         coalesce(sum(CAST(round(revenue_eur * 100) AS BIGINT)) FILTER (WHERE channel = 'till'), 0)
+           AS tc,
+         coalesce(sum(CAST(round(revenue_eur * 100) AS BIGINT)) FILTER (WHERE channel = 'app'), 0)
+           AS ac,
+         count(*) FILTER (WHERE channel = 'till') AS tn,
+         count(*) FILTER (WHERE channel = 'app') AS an
+  FROM unified WHERE order_date IS NOT NULL GROUP BY store_id, year, month
+)
+SELECT store_id, year, month, CAST(tc AS DOUBLE) / 100 AS till_revenue_eur,
+       CAST(ac AS DOUBLE) / 100 AS app_revenue_eur, CAST(tn AS BIGINT) AS till_transactions,
+       CAST(an AS BIGINT) AS app_transactions,
+       CASE WHEN tc + ac <> 0 THEN ac / (tc + ac) END AS app_revenue_share
+FROM g
+"""
