@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -43,7 +43,21 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    # Floats are sorted on a coarse rounding; they are compared with a tolerance.
+    return tuple(
+        (x is None, type(x).__name__, str(round(x, 3)) if isinstance(x, float) else str(x))
+        for x in row
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not (
+        isinstance(a, bool) or isinstance(b, bool)
+    ):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def normalized(rows, positions):
@@ -52,7 +66,7 @@ def normalized(rows, positions):
 
 
 def assert_same_rows(df, folder: str, sql: str, ignore: tuple[str, ...] = ()) -> None:
-    """Spark rows equal DuckDB rows as a multiset, floats to 6 decimals."""
+    """Spark rows equal DuckDB rows as a multiset, floats within 1e-9 relative."""
     spark_cols = df.columns
     spark_rows = [tuple(r) for r in df.collect()]
     cols, ref_rows = duckdb_rows(folder, sql)
@@ -62,4 +76,4 @@ def assert_same_rows(df, folder: str, sql: str, ignore: tuple[str, ...] = ()) ->
     want = normalized(ref_rows, keep)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _same(g, w), (g, w)
