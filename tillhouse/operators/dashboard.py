@@ -88,3 +88,8 @@ def store_revenue_bars(by_store: DataFrame) -> DataFrame:
         "store_name",
         "total_revenue_eur",
     )
+
+
+def select_renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Picks columns in the mapping's order and gives them display names."""
+    return df.select(*[F.col(source).alias(name) for source, name in mapping.items()])

@@ -145,3 +145,29 @@ def mart_consistency_check(
         revenue_check("store_vs_category_revenue", "store", "category"),
     )
     return pivot.select(F.explode(checks).alias("c")).select("c.*")
+
+
+RECONCILE_SCHEMA = (
+    "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint, "
+    "rows_changed boolean"
+)
+
+
+def reconcile_counts(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:
+    """Rows before and after a cleaning step, rows removed, and whether any were.
+
+    Both counts come from one global aggregate each, combined by a union and
+    a second tiny aggregate, so no join is involved.
+    """
+    counts = before.agg(F.count(F.lit(1)).alias("b")).select(
+        "b", F.lit(0).cast("long").alias("a")
+    ).unionByName(after.agg(F.count(F.lit(1)).alias("a")).select(F.lit(0).cast("long").alias("b"), "a"))
+    totals = counts.agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
+    removed = F.col("rows_before") - F.col("rows_after")
+    return totals.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("rows_before").cast("long"),
+        F.col("rows_after").cast("long"),
+        removed.cast("long").alias("rows_removed"),
+        (removed != 0).alias("rows_changed"),
+    )

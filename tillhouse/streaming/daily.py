@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,27 +101,30 @@ class StreamingDailyRevenue:
             newly = state.filter(F.col("order_date") <= F.lit(closed_through))
             if closed_before is not None:
                 newly = newly.filter(F.col("order_date") > F.lit(closed_before))
-            daily_totals(newly).write.mode("overwrite").parquet(
-                f"{self.root}/daily/batch_id={batch_id}"
+            (
+                daily_totals(newly)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(f"{self.root}/daily")
             )
         self.log.record([(batch_id, high, closed_through, run_timestamp())], COMMIT_SCHEMA)
 
     def published(self) -> DataFrame | None:
-        """Closed days published so far."""
+        """Closed days published by committed batches.
+
+        Each batch writes its own partition (replaced whole if the batch is
+        replayed); partitions of batches that never committed are ignored.
+        """
         committed = sorted(self.log.committed_values("batch_id"))
-        paths = [f"{self.root}/daily/batch_id={b}" for b in committed]
-        existing = []
-        for p in paths:
-            try:
-                existing.append(self.spark.read.parquet(p))
-            except Exception:
-                continue
-        if not existing:
+        if not committed:
+            return None
+        try:
+            days = self.spark.read.parquet(f"{self.root}/daily")
+        except AnalysisException:
             return None
-        out = existing[0]
-        for df in existing[1:]:
-            out = out.unionByName(df)
-        return out
+        return days.filter(F.col("batch_id").isin(committed)).drop("batch_id")
 
     def result(self) -> DataFrame:
         """Published closed days plus the days still open at the end of the run."""
