@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur
@@ -171,3 +171,19 @@ def reconcile_counts(before: DataFrame, after: DataFrame, table_name: str) -> Da
         removed.cast("long").alias("rows_removed"),
         (removed != 0).alias("rows_changed"),
     )
+
+
+def latest_ingest(df: DataFrame, column: str = "ingested_at") -> DataFrame:
+    """Newest audit stamp of a table, as a one-row frame."""
+    return df.agg(F.max(column).alias(f"latest_{column}"))
+
+
+def health_summary(report: DataFrame) -> DataFrame:
+    """Checks per layer, with errors and empties; healthy when nothing is in ERROR."""
+    per_layer = report.groupBy("layer").agg(
+        F.count(F.lit(1)).alias("tables"),
+        F.count_if(F.col("status") == "ERROR").alias("errors"),
+        F.count_if(F.col("status") == "EMPTY").alias("empty"),
+    )
+    all_errors = F.sum("errors").over(Window.partitionBy())
+    return per_layer.withColumn("healthy", all_errors == 0)

@@ -128,3 +128,22 @@ def full_refresh(
 
 def gold_table_names() -> list[str]:
     return [t.name for t in GOLD_TABLES]
+
+
+INGEST_SCHEMA = "table_name string, column_names array<string>, row_count bigint"
+
+
+def ingest_file(
+    spark: SparkSession, source: str, destination: str, name: str, schema: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Lands one CSV file unchanged in bronze.
+
+    Returns the landed frame and a one-row report of its columns and the
+    rows written (counted during the write).
+    """
+    from tillhouse.sources.files import read_csv
+
+    df = read_csv(spark, source, schema)
+    rows = overwrite_table(df, destination)
+    report = spark.createDataFrame([(name, list(df.columns), rows)], INGEST_SCHEMA)
+    return df, report
