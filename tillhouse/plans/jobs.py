@@ -90,7 +90,7 @@ def enrich_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gold_job(spark: SparkSession, folder: str, name: str, order: list) -> DataFrame:
     inputs = CleanInputs(spark, folder)
-    mart = layers.gold_marts(inputs.sales, inputs.stores, inputs.products)[name]
+    mart = layers.gold_mart(name, inputs.sales, inputs.stores, inputs.products)
     return _write_and_read(spark, mart, name.replace("_", "-"), "gold", name).orderBy(*order)
 
 
@@ -193,7 +193,7 @@ def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     inputs = CleanInputs(spark, folder)
-    return layers.gold_marts(inputs.sales, inputs.stores, inputs.products)[name]
+    return layers.gold_mart(name, inputs.sales, inputs.stores, inputs.products)
 
 
 def dashboard_kpis_job(spark: SparkSession, folder: str) -> DataFrame:

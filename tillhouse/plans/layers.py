@@ -87,16 +87,28 @@ def silver_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     return sales, stores, products
 
 
+MART_BUILDERS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]] = {
+    "revenue_by_store": lambda sales, stores, products: marts.revenue_by_store(sales, stores),
+    "revenue_by_category": lambda sales, stores, products: marts.revenue_by_category(
+        sales, products
+    ),
+    "revenue_by_month": lambda sales, stores, products: marts.revenue_by_month(sales),
+    "revenue_by_product": lambda sales, stores, products: marts.revenue_by_product(
+        sales, products
+    ),
+}
+
+
+def gold_mart(name: str, sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """One gold mart; it receives only the dimension it needs."""
+    return MART_BUILDERS[name](sales, stores, products)
+
+
 def gold_marts(
     sales: DataFrame, stores: DataFrame, products: DataFrame
 ) -> dict[str, DataFrame]:
     """The four gold marts; each receives only the dimension it needs."""
-    return {
-        "revenue_by_store": marts.revenue_by_store(sales, stores),
-        "revenue_by_category": marts.revenue_by_category(sales, products),
-        "revenue_by_month": marts.revenue_by_month(sales),
-        "revenue_by_product": marts.revenue_by_product(sales, products),
-    }
+    return {name: gold_mart(name, sales, stores, products) for name in MART_BUILDERS}
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:

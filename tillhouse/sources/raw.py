@@ -69,9 +69,13 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, name)
+        """The raw table as a lazy frame; the same plan is reused on every access."""
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.folder, name)
+        return self._frames[name]
 
     @property
     def stores(self) -> DataFrame:
