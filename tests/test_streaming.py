@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tillhouse.plans import jobs
@@ -62,3 +64,33 @@ def test_stream_over_many_micro_batches(spark, small_folder):
     ).awaitTermination()
     assert days.published() is not None
     assert_same_rows(days.result(), small_folder, streaming_sql.STREAM_DAILY_STORE_REVENUE_SQL)
+
+
+def test_streams_resume_from_saved_progress(spark, small_folder):
+    """Files landing after a finished run are picked up by a second run, once."""
+    import shutil
+    import tempfile
+
+    from tillhouse.session import new_run_root
+    from tillhouse.streaming import bronze, silver, sources
+
+    split = _split_landing(spark, small_folder, 4)
+    files = sorted(f for f in os.listdir(split) if f.startswith("raw_transactions"))
+    landing = tempfile.mkdtemp(prefix="tillhouse-arrivals-")
+    root = new_run_root(spark, "test-resume")
+    target = silver.StreamingSilverSales(spark, root)
+    bronze_path = f"{root}/bronze/sales"
+    for arrived in (files[:2], files[2:]):
+        for name in arrived:
+            shutil.copytree(os.path.join(split, name), os.path.join(landing, name))
+        stream = sources.till_stream(spark, landing, max_files_per_trigger=1)
+        bronze.start_bronze_ingest(stream, bronze_path, f"{root}/ck-bronze").awaitTermination()
+        stream = sources.till_stream(spark, landing, max_files_per_trigger=1)
+        silver.start_streaming_silver(stream, target, f"{root}/ck-silver").awaitTermination()
+    assert len(target.log.committed_values("batch_id")) == 4
+    assert_same_rows(
+        spark.read.parquet(bronze_path), small_folder, streaming_sql.STREAM_BRONZE_INGEST_SQL
+    )
+    assert_same_rows(
+        target.rows(), small_folder, streaming_sql.STREAM_CLEAN_SALES_SQL, ignore=("ingested_at",)
+    )
