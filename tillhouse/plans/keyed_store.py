@@ -142,11 +142,17 @@ class KeyedStore:
 
 
 class CommitLog:
-    """Append-only record of committed batches, one small file per batch."""
+    """Append-only record of committed batches, one small file per batch.
+
+    Values recorded by this process are also kept in memory, so a long
+    stream does not re-read the whole log after every batch; a restarted
+    process reads the log once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: dict[str, set] = {}
 
     def entries(self) -> DataFrame | None:
         try:
@@ -155,12 +161,18 @@ class CommitLog:
             return None
 
     def committed_values(self, column: str) -> set:
-        log = self.entries()
-        if log is None:
-            return set()
-        return {r[0] for r in log.select(column).distinct().collect()}
+        if column not in self._known:
+            log = self.entries()
+            values = set() if log is None else {
+                r[0] for r in log.select(column).distinct().collect()
+            }
+            self._known[column] = values
+        return set(self._known[column])
 
     def record(self, rows: Iterable[tuple], schema: str) -> None:
-        self.spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(
-            self.path
-        )
+        rows = list(rows)
+        frame = self.spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.mode("append").parquet(self.path)
+        for position, name in enumerate(frame.columns):
+            if name in self._known:
+                self._known[name].update(r[position] for r in rows)
