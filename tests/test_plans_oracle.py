@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillhouse.operators import marts_sql
+from tillhouse.operators import analytics_sql, marts_sql
 from tillhouse.plans import jobs, layers_sql
 from tillhouse.sources import app_orders_sql
 from tests.oracle import assert_same_rows
@@ -35,6 +35,7 @@ def test_job_matches_reference_sql(spark, request, which, job, sql, ignore):
 ADDED = [
     (jobs.channel_mix_by_store_month_job, app_orders_sql.CHANNEL_MIX_BY_STORE_MONTH_SQL),
     (jobs.store_basket_mix_job, marts_sql.STORE_BASKET_MIX_SQL),
+    (jobs.product_price_elasticity_job, analytics_sql.PRODUCT_PRICE_ELASTICITY_SQL),
 ]
 
 

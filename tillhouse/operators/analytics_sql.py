@@ -143,24 +143,40 @@ SELECT order_date, total_revenue_eur, transaction_count,
 FROM f
 """
 
-PRICE_CHANGE_IMPACT_SQL = MART_CTES + f"""
+# Units and revenue around each list-price change, as a common table expression.
+IMPACT_CTES = MART_CTES + f"""
 , ch AS (
   SELECT product_id, valid_from, lag(price_eur) OVER w AS old_price_eur, price_eur AS new_price_eur,
          row_number() OVER w AS nth
   FROM price_history WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
+), impact AS (
+  SELECT ch.product_id, ch.valid_from, ch.old_price_eur, ch.new_price_eur,
+         CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date < ch.valid_from), 0) AS BIGINT)
+           AS units_before,
+         CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date >= ch.valid_from), 0) AS BIGINT)
+           AS units_after,
+         CAST(coalesce(sum({_C.replace('revenue_eur', 's.revenue_eur')})
+              FILTER (WHERE s.order_date < ch.valid_from), 0) AS DOUBLE) / 100 AS revenue_before_eur,
+         CAST(coalesce(sum({_C.replace('revenue_eur', 's.revenue_eur')})
+              FILTER (WHERE s.order_date >= ch.valid_from), 0) AS DOUBLE) / 100 AS revenue_after_eur
+  FROM ch LEFT JOIN clean_sales s
+    ON s.product_id = ch.product_id AND s.order_date IS NOT NULL
+   AND s.order_date BETWEEN ch.valid_from - INTERVAL 28 DAY AND ch.valid_from + INTERVAL 27 DAY
+  WHERE ch.nth > 1
+  GROUP BY ch.product_id, ch.valid_from, ch.old_price_eur, ch.new_price_eur
 )
-SELECT ch.product_id, ch.valid_from, ch.old_price_eur, ch.new_price_eur,
-       CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date < ch.valid_from), 0) AS BIGINT)
-         AS units_before,
-       CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date >= ch.valid_from), 0) AS BIGINT)
-         AS units_after,
-       CAST(coalesce(sum({_C.replace('revenue_eur', 's.revenue_eur')})
-            FILTER (WHERE s.order_date < ch.valid_from), 0) AS DOUBLE) / 100 AS revenue_before_eur,
-       CAST(coalesce(sum({_C.replace('revenue_eur', 's.revenue_eur')})
-            FILTER (WHERE s.order_date >= ch.valid_from), 0) AS DOUBLE) / 100 AS revenue_after_eur
-FROM ch LEFT JOIN clean_sales s
-  ON s.product_id = ch.product_id AND s.order_date IS NOT NULL
- AND s.order_date BETWEEN ch.valid_from - INTERVAL 28 DAY AND ch.valid_from + INTERVAL 27 DAY
-WHERE ch.nth > 1
-GROUP BY ch.product_id, ch.valid_from, ch.old_price_eur, ch.new_price_eur
+"""
+
+PRICE_CHANGE_IMPACT_SQL = IMPACT_CTES + "SELECT * FROM impact"
+
+PRODUCT_PRICE_ELASTICITY_SQL = IMPACT_CTES + """
+SELECT product_id, CAST(count(*) AS BIGINT) AS changes_used,
+       avg(ln(CAST(units_after AS DOUBLE) / units_before) / ln(new_price_eur / old_price_eur))
+         AS mean_elasticity,
+       CAST(sum(units_before) AS BIGINT) AS units_before,
+       CAST(sum(units_after) AS BIGINT) AS units_after
+FROM impact
+WHERE units_before > 0 AND units_after > 0 AND old_price_eur > 0 AND new_price_eur > 0
+  AND old_price_eur <> new_price_eur
+GROUP BY product_id
 """

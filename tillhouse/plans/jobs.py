@@ -542,3 +542,10 @@ def channel_mix_by_store_month_job(spark: SparkSession, folder: str) -> DataFram
 def store_basket_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store by quantity band."""
     return marts.store_basket_mix(CleanInputs(spark, folder).sales)
+
+
+def product_price_elasticity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, units response to its list-price changes."""
+    inputs = CleanInputs(spark, folder)
+    impact = analytics.price_change_impact(inputs.sales, inputs.landing.price_history)
+    return analytics.product_price_elasticity(impact)
