@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ GOLD_SCHEMA = "mart_name string, row_count bigint"
 REFRESH_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Runs independent table writes of one stage as concurrent Spark jobs.
+
+    The writes share the executors, so small tables no longer wait for each
+    other; the stage returns only when every write has finished, and the
+    first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def land_raw_to_bronze(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
     """Lands raw stores, products and till rows unchanged as bronze.
 
@@ -40,11 +53,13 @@ def land_raw_to_bronze(spark: SparkSession, landing: Landing, root: str) -> Data
         "products": landing.products,
         "sales": landing.transactions,
     }
-    report = []
-    for name in BRONZE_NAMES:
-        df = sources[name]
-        rows = overwrite_table(df, table_path(root, "bronze", name))
-        report.append((name, list(df.columns), rows))
+    written = run_together(
+        {
+            name: (lambda df=sources[name], name=name: overwrite_table(df, table_path(root, "bronze", name)))
+            for name in BRONZE_NAMES
+        }
+    )
+    report = [(name, list(sources[name].columns), written[name]) for name in BRONZE_NAMES]
     return spark.createDataFrame(report, LANDED_SCHEMA)
 
 
@@ -65,14 +80,19 @@ def refresh_silver(
     read once.
     """
     at = at or run_timestamp()
-    report = []
-    for name in BRONZE_NAMES:
+
+    def clean_one(name: str) -> tuple[int, int]:
         before = Observation()
         bronze = read_table(spark, table_path(root, "bronze", name)).observe(
             before, F.count(F.lit(1)).alias("rows")
         )
         after = overwrite_table(CLEANERS[name](bronze, at), table_path(root, "silver", name))
-        rows_before = int(before.get["rows"])
+        return int(before.get["rows"]), after
+
+    counts = run_together({name: (lambda name=name: clean_one(name)) for name in BRONZE_NAMES})
+    report = []
+    for name in BRONZE_NAMES:
+        rows_before, after = counts[name]
         removed = rows_before - after
         report.append((name, rows_before, after, removed, removed != 0))
     return spark.createDataFrame(report, RECONCILE_SCHEMA)
@@ -114,10 +134,14 @@ def gold_marts(
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     """Builds the four marts from silver and reports rows written to each."""
     sales, stores, products = silver_inputs(spark, root)
-    report = []
-    for name, df in gold_marts(sales, stores, products).items():
-        report.append((name, overwrite_table(df, table_path(root, "gold", name))))
-    return spark.createDataFrame(report, GOLD_SCHEMA)
+    marts_by_name = gold_marts(sales, stores, products)
+    written = run_together(
+        {
+            name: (lambda df=df, name=name: overwrite_table(df, table_path(root, "gold", name)))
+            for name, df in marts_by_name.items()
+        }
+    )
+    return spark.createDataFrame([(name, written[name]) for name in marts_by_name], GOLD_SCHEMA)
 
 
 def full_refresh(
