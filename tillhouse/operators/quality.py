@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur
+from tillhouse.session import run_together
 from tillhouse.sources.files import read_table, table_path
 from tillhouse.specs import platform_tables
 
@@ -44,13 +45,20 @@ def check_table(spark: SparkSession, path: str, newest: str | None = None) -> tu
 def platform_health_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per expected table; healthy when no table is in ERROR.
 
-    EMPTY tables are reported but do not make the platform unhealthy.
+    EMPTY tables are reported but do not make the platform unhealthy. The
+    ten checks are independent and run as concurrent jobs; a failure of one
+    is caught inside its own check.
     """
-    checks = []
-    for layer, name in platform_tables():
+    tables = platform_tables()
+
+    def check(layer: str, name: str):
         newest = "ingested_at" if (layer, name) == ("silver", "sales") else None
-        status, rows, detail = check_table(spark, table_path(root, layer, name), newest)
-        checks.append((layer, name, status, rows, detail))
+        return check_table(spark, table_path(root, layer, name), newest)
+
+    results = run_together(
+        {f"{layer}.{name}": (lambda layer=layer, name=name: check(layer, name)) for layer, name in tables}
+    )
+    checks = [(layer, name, *results[f"{layer}.{name}"]) for layer, name in tables]
     healthy = all(c[2] != "ERROR" for c in checks)
     return spark.createDataFrame([(*c, healthy) for c in checks], HEALTH_SCHEMA)
 

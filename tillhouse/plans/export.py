@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
 from tillhouse.sources.files import read_csv, write_csv
 
 EXPORT_SCHEMA = "mart_name string, header string, rows_written bigint, round_trip_equal boolean"
@@ -15,11 +16,14 @@ def export_marts_csv(spark: SparkSession, marts: dict[str, DataFrame], folder: s
     Reading the files back with the mart's schema must give the mart's rows
     as a multiset; the check is a distributed ``exceptAll`` both ways.
     """
-    report = []
-    for name, mart in marts.items():
+    def export_one(name: str, mart: DataFrame) -> tuple:
         path = f"{folder.rstrip('/')}/{name}"
         rows = write_csv(mart, path)
         back = read_csv(spark, path, mart.schema)
         equal = mart.exceptAll(back).isEmpty() and back.exceptAll(mart).isEmpty()
-        report.append((name, ",".join(mart.columns), rows, equal))
-    return spark.createDataFrame(report, EXPORT_SCHEMA)
+        return (name, ",".join(mart.columns), rows, equal)
+
+    done = run_together(
+        {name: (lambda name=name, mart=mart: export_one(name, mart)) for name, mart in marts.items()}
+    )
+    return spark.createDataFrame([done[name] for name in marts], EXPORT_SCHEMA)

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning, marts
-from tillhouse.session import run_timestamp
+from tillhouse.session import run_timestamp, run_together
 from tillhouse.sources.files import overwrite_table, read_table, table_path
 from tillhouse.sources.raw import Landing
 from tillhouse.specs import BRONZE_NAMES, GOLD_TABLES
@@ -30,18 +29,6 @@ GOLD_SCHEMA = "mart_name string, row_count bigint"
 REFRESH_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
-def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Runs independent table writes of one stage as concurrent Spark jobs.
-
-    The writes share the executors, so small tables no longer wait for each
-    other; the stage returns only when every write has finished, and the
-    first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def land_raw_to_bronze(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
     """Lands raw stores, products and till rows unchanged as bronze.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,15 @@ def new_run_root(spark: SparkSession, label: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """One processing time for a whole run, shared by every table it writes."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Runs independent Spark actions (table writes, checks) as concurrent jobs.
+
+    The jobs share the executors, so small tables no longer wait for each
+    other; the call returns only when every task has finished, and the
+    first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
