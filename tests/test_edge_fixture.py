@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning, dashboard, marts
 from tillhouse.sources.files import read_csv
@@ -170,3 +171,20 @@ def test_empty_input_gives_empty_marts_and_zero_kpis(spark, landing):
     kpi = dashboard.dashboard_kpis(marts.revenue_by_store(sales, stores)).collect()[0]
     assert (kpi.total_revenue_eur, kpi.transaction_count, kpi.store_count) == (0.0, 0, 0)
     assert kpi.avg_transaction_eur is None and kpi.weighted_avg_transaction_eur is None
+
+
+def test_hot_group_of_copies_is_kept_whole(spark):
+    """A transaction delivered 250,000 times gives 249,999 duplicate rows."""
+    # Made-up till row for the test, repeated as a hot group of copies.
+    values = ["TXHOT", "2024-05-01", "ST001", "PR0001", "2", "2.00", "0", "4.00", "pin"]
+    names = [f.split()[0] for f in SALES_DDL.split(", ")]
+    hot = spark.range(250_001).select(
+        F.when(F.col("id") == 0, F.lit("TXOTHER")).otherwise(F.lit(values[0])).alias(names[0]),
+        *[F.lit(v).alias(n) for v, n in zip(values[1:], names[1:9])],
+        F.lit(7).cast("long").alias("file_id"),
+        F.lit("2024-05-02 01:00:00").cast("timestamp_ntz").alias("received_at"),
+    )
+    rejected = cleaning.sales_rejections(hot)
+    counts = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert counts == {"duplicate": 249_999}
+    assert cleaning.clean_sales(hot).count() == 2

@@ -183,6 +183,31 @@ def clean_sales(raw: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     return finish_sales(latest_sale_versions(raw), at)
 
 
+COPIES = "_copies"
+CHUNK = "_chunk"
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
+    """Each row repeated ``count_col`` times, the repeats spread over tasks.
+
+    A row standing for millions of identical copies is first cut into
+    chunks of at most ``chunk_rows`` repeats; the chunks are hash-spread
+    over the shuffle partitions and only then expanded, so no single task
+    regenerates a hot group of copies on its own.
+    """
+    n = F.col(count_col)
+    chunks = df.filter(n > 0).withColumn(
+        CHUNK, F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk_rows).cast("int")))
+    )
+    sized = chunks.withColumn(
+        "_size", F.least(n - F.col(CHUNK) * chunk_rows, F.lit(chunk_rows)).cast("int")
+    )
+    spread = sized.repartition(F.xxhash64(*[F.col(c) for c in sized.columns]))
+    return spread.withColumn(
+        "_one", F.explode(F.array_repeat(F.lit(1), F.col("_size")))
+    ).drop("_one", "_size", CHUNK, count_col)
+
+
 def sales_rejections(raw: DataFrame) -> DataFrame:
     """Every raw till row that does not become a silver row, with its reason.
 
@@ -190,18 +215,29 @@ def sales_rejections(raw: DataFrame) -> DataFrame:
     ``duplicate`` (another version of the id survived) or
     ``invalid_revenue`` (the survivor's revenue is NULL or negative).
     Repeated input rows give repeated output rows.
+
+    Exact copies are first counted with a partial aggregation, so a group
+    of copies of any size becomes one row before the shuffle. The version
+    that survives is chosen among those distinct rows, and the copies are
+    regenerated at the end, chunked across tasks.
     """
     raw = raw.select(*RAW_SALES_COLUMNS)
-    typed = (
-        raw.withColumns(
-            {
-                "_t_order_date": parse_iso_date("order_date"),
-                "_t_quantity": parse_int("quantity"),
-                "_t_unit_price_eur": parse_double("unit_price_eur"),
-                "_t_discount_pct": parse_double("discount_pct"),
-                "_t_revenue_eur": parse_double("revenue_eur"),
-            }
-        )
+    keyless = raw.filter(F.col("transaction_id").isNull()).withColumn(
+        "reason", F.lit("null_key")
+    )
+    distinct_rows = (
+        raw.filter(F.col("transaction_id").isNotNull())
+        .groupBy(*RAW_SALES_COLUMNS)
+        .agg(F.count(F.lit(1)).alias(COPIES))
+    )
+    typed = distinct_rows.withColumns(
+        {
+            "_t_order_date": parse_iso_date("order_date"),
+            "_t_quantity": parse_int("quantity"),
+            "_t_unit_price_eur": parse_double("unit_price_eur"),
+            "_t_discount_pct": parse_double("discount_pct"),
+            "_t_revenue_eur": parse_double("revenue_eur"),
+        }
     )
     typed_names = {
         "order_date": "_t_order_date",
@@ -212,19 +248,32 @@ def sales_rejections(raw: DataFrame) -> DataFrame:
     }
     order = [F.col("received_at").desc_nulls_last()] + [
         F.col(typed_names.get(c, c)).asc_nulls_last() for c in [*SALE_VALUE_COLUMNS, "file_id"]
-    ]
-    keyed = typed.filter(F.col("transaction_id").isNotNull())
-    ranked = rank_versions(keyed, ["transaction_id"], order)
-    judged = ranked.withColumn(
-        "reason",
-        F.when(F.col(RANK) > 1, F.lit("duplicate")).when(
-            ~valid_revenue("_t_revenue_eur"), F.lit("invalid_revenue")
-        ),
-    ).filter(F.col("reason").isNotNull())
-    keyless = raw.filter(F.col("transaction_id").isNull()).withColumn(
-        "reason", F.lit("null_key")
+    ] + [F.col(c).asc_nulls_last() for c in typed_names]
+    # The survivor per id comes from a top-1 window (limited per task before
+    # the shuffle), and is matched back on all columns, NULL equal to NULL, so
+    # an id with very many versions is spread by the join keys.
+    picked = first_per_key(typed, ["transaction_id"], order).select(
+        *[F.col(c).alias(f"_s_{c}") for c in RAW_SALES_COLUMNS], F.lit(True).alias("_survivor")
+    )
+    matched = typed.join(
+        picked,
+        [typed[c].eqNullSafe(picked[f"_s_{c}"]) for c in RAW_SALES_COLUMNS],
+        "left",
+    )
+    survivor = F.coalesce(F.col("_survivor"), F.lit(False))
+    duplicates = matched.select(
+        *RAW_SALES_COLUMNS,
+        (F.col(COPIES) - F.when(survivor, F.lit(1)).otherwise(F.lit(0))).alias(COPIES),
+    ).withColumn("reason", F.lit("duplicate"))
+    invalid = matched.filter(survivor & ~valid_revenue("_t_revenue_eur")).select(
+        *RAW_SALES_COLUMNS, F.lit("invalid_revenue").alias("reason")
+    )
+    return (
+        repeat_rows(duplicates, COPIES)
+        .select(*RAW_SALES_COLUMNS, "reason")
+        .unionByName(invalid)
+        .unionByName(keyless)
     )
-    return judged.select(*RAW_SALES_COLUMNS, "reason").unionByName(keyless)
 
 
 def _stacked(df: DataFrame, table: str, measures: dict[str, Column]) -> DataFrame:
