@@ -94,3 +94,25 @@ def test_streams_resume_from_saved_progress(spark, small_folder):
     assert_same_rows(
         target.rows(), small_folder, streaming_sql.STREAM_CLEAN_SALES_SQL, ignore=("ingested_at",)
     )
+
+
+def test_bronze_and_arrival_monitor_over_many_micro_batches(spark, small_folder):
+    from tillhouse.session import new_run_root
+    from tillhouse.streaming import bronze, lateness, sources
+
+    landing = _split_landing(spark, small_folder, 6)
+    root = new_run_root(spark, "test-stream-monitor")
+    bronze_path = f"{root}/bronze/sales"
+    bronze.start_bronze_ingest(
+        sources.till_stream(spark, landing, max_files_per_trigger=2), bronze_path, f"{root}/ck1"
+    ).awaitTermination()
+    assert_same_rows(
+        spark.read.parquet(bronze_path), small_folder, streaming_sql.STREAM_BRONZE_INGEST_SQL
+    )
+    report = f"{root}/late"
+    query = lateness.start_late_arrivals(
+        sources.till_stream(spark, landing, max_files_per_trigger=1), report, f"{root}/ck2"
+    )
+    query.awaitTermination()
+    assert query.lastProgress is not None
+    assert_same_rows(spark.read.parquet(report), small_folder, streaming_sql.STREAM_LATE_ARRIVALS_SQL)
