@@ -27,6 +27,20 @@ BUCKET = "_bucket"
 MARKER = "_marker"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created in the same call, on any file system.
+
+    Used only for staging folders with a fresh random name; if the storage
+    cannot be reached this way the folder is left in place.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    except Exception:  # a leftover staging folder is harmless
+        return
+
+
 class KeyedStore:
     """Latest version per key under a version order, bucketed by key hash."""
 
@@ -139,6 +153,7 @@ class KeyedStore:
             .partitionBy(BUCKET)
             .parquet(f"{self.path}/data")
         )
+        remove_own_folder(self.spark, staging)
 
 
 class CommitLog:
