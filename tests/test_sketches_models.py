@@ -123,3 +123,31 @@ def test_segments_assign_every_store_once(spark, small_folder):
     assert seg.select("store_id").distinct().count() == seg.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
 
+
+
+def test_revenue_forecast_on_held_out_month(spark, odd_folder):
+    """Forecasts for a held-out month add up to near the chain's actual revenue."""
+    sales = _clean(spark, odd_folder).sales.filter(F.col("year") == 2024)
+    history = sales.filter(F.col("month") <= 9)
+    forecast = models.store_revenue_forecast(history, horizon=1)
+    assert {(r.year, r.month) for r in forecast.select("year", "month").distinct().collect()} == {
+        (2024, 10)
+    }
+    predicted = forecast.agg(F.sum("forecast_revenue_eur")).collect()[0][0]
+    actual = sales.filter(F.col("month") == 10).agg(F.sum("revenue_eur")).collect()[0][0]
+    assert abs(predicted - actual) <= 0.25 * actual
+
+
+def test_data_dictionary_describes_written_tables(spark, small_folder):
+    from tillhouse.plans import jobs
+    from tillhouse.specs import GOLD_TABLES, SILVER_TABLES
+
+    rows = jobs.data_dictionary_job(spark, small_folder).collect()
+    by_table: dict = {}
+    for r in rows:
+        by_table.setdefault((r.layer, r.table_name), []).append(r)
+    for spec in SILVER_TABLES + GOLD_TABLES:
+        got = sorted(by_table[(spec.layer, spec.name)], key=lambda r: r.position)
+        assert [(r.column_name, r.data_type) for r in got] == spec.column_types()
+        assert [r.position for r in got] == list(range(1, len(got) + 1))
+    assert len(by_table) == 7
