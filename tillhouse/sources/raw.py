@@ -51,8 +51,9 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         return df
     if splits >= slots:
         return df
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(slots)))
-    return df.repartition(max(partitions, slots), *keys)
+    # Two partitions per slot balance uneven keys; a later aggregation or
+    # window on the same key reuses this partitioning whatever its size.
+    return df.repartition(2 * slots, *keys)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
