@@ -53,6 +53,7 @@ class CleanInputs:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, label: str, layer: str, name: str) -> DataFrame:
+    """Writes ``df`` as ``layer/name`` in a fresh run folder and returns it read back."""
     root = new_run_root(spark, label)
     path = table_path(root, layer, name)
     overwrite_table(df, path)
@@ -89,6 +90,7 @@ def enrich_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold_job(spark: SparkSession, folder: str, name: str, order: list) -> DataFrame:
+    """Builds one gold mart from the landing folder, writes it and returns it in mart order."""
     inputs = CleanInputs(spark, folder)
     mart = layers.gold_mart(name, inputs.sales, inputs.stores, inputs.products)
     return _write_and_read(spark, mart, name.replace("_", "-"), "gold", name).orderBy(*order)
@@ -122,39 +124,47 @@ def revenue_by_product_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_store_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions per store and calendar month."""
     return marts.revenue_by_store_month(CleanInputs(spark, folder).sales)
 
 
 def revenue_by_store_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and transactions per store and product category."""
     inputs = CleanInputs(spark, folder)
     return marts.revenue_by_store_category(inputs.sales, inputs.products)
 
 
 def revenue_by_format_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores with sales, revenue, transactions and mean ticket per store format."""
     inputs = CleanInputs(spark, folder)
     return marts.revenue_by_format(inputs.sales, inputs.stores)
 
 
 def revenue_by_payment_method_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, revenue and share per payment method, spelling variants folded."""
     return marts.revenue_by_payment_method(CleanInputs(spark, folder).sales)
 
 
 def discount_cost_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross value and discount given per category."""
     inputs = CleanInputs(spark, folder)
     return marts.discount_cost_by_category(inputs.sales, inputs.products)
 
 
 def private_label_share_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each store's revenue from private-label products."""
     inputs = CleanInputs(spark, folder)
     return marts.private_label_share_by_store(inputs.sales, inputs.products)
 
 
 def revenue_per_square_metre_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores ranked by revenue per square metre of floor area."""
     inputs = CleanInputs(spark, folder)
     return marts.revenue_per_square_metre(inputs.sales, inputs.stores)
 
 
 def revenue_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, revenue and mean ticket per ISO weekday."""
     return marts.revenue_by_weekday(CleanInputs(spark, folder).sales)
 
 
@@ -192,27 +202,33 @@ def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One gold mart computed from the landing folder, without writing it."""
     inputs = CleanInputs(spark, folder)
     return layers.gold_mart(name, inputs.sales, inputs.stores, inputs.products)
 
 
 def dashboard_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline dashboard figures from the store mart."""
     return dashboard.dashboard_kpis(_mart(spark, folder, "revenue_by_store"))
 
 
 def top10_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return dashboard.top_products(_mart(spark, folder, "revenue_by_product"), 10)
 
 
 def monthly_revenue_chart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue series with a two-digit month label."""
     return dashboard.monthly_revenue_chart(_mart(spark, folder, "revenue_by_month"))
 
 
 def category_revenue_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of total revenue."""
     return dashboard.category_revenue_share(_mart(spark, folder, "revenue_by_category"))
 
 
 def store_revenue_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store revenue series, lowest total first."""
     return dashboard.store_revenue_bars(_mart(spark, folder, "revenue_by_store"))
 
 
@@ -220,56 +236,68 @@ def store_revenue_bars_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_month_over_month_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store-month's revenue growth over the preceding month."""
     by_store_month = marts.revenue_by_store_month(CleanInputs(spark, folder).sales)
     return analytics.store_month_over_month_growth(by_store_month)
 
 
 def store_cumulative_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date revenue and transactions per store and month."""
     return analytics.store_cumulative_revenue(CleanInputs(spark, folder).sales)
 
 
 def top3_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-selling products of each category."""
     inputs = CleanInputs(spark, folder)
     return analytics.top_products_per_category(inputs.sales, inputs.products, 3)
 
 
 def store_rank_within_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores ranked by revenue within their city."""
     inputs = CleanInputs(spark, folder)
     return analytics.store_rank_within_city(inputs.sales, inputs.stores)
 
 
 def product_pareto_abc_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A/B/C classes of products by cumulative revenue share."""
     return analytics.product_pareto_abc(_mart(spark, folder, "revenue_by_product"))
 
 
 def store_ticket_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ticket-amount percentiles per store."""
     return analytics.store_ticket_percentiles(CleanInputs(spark, folder).sales)
 
 
 def category_month_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by category and month with subtotals and a grand total."""
     inputs = CleanInputs(spark, folder)
     return analytics.category_month_rollup(inputs.sales, inputs.products)
 
 
 def category_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Category-year rows with twelve monthly revenue columns."""
     inputs = CleanInputs(spark, folder)
     return analytics.category_month_pivot(inputs.sales, inputs.products)
 
 
 def daily_revenue_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store days more than three deviations from the store's mean."""
     return analytics.daily_revenue_anomalies(CleanInputs(spark, folder).sales)
 
 
 def daily_revenue_moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily chain revenue over every calendar day with a 7-day mean."""
     return analytics.daily_revenue_moving_average(CleanInputs(spark, folder).sales)
 
 
 def price_change_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue four weeks before and after each price change."""
     inputs = CleanInputs(spark, folder)
     return analytics.price_change_impact(inputs.sales, inputs.landing.price_history)
 
 
 def month_close_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each month's revenue changed after the books closed."""
     return audits.month_close_restatement(Landing(spark, folder).transactions)
 
 
@@ -277,28 +305,34 @@ def month_close_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_name_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean store's city against the second word of its name."""
     return audits.city_name_check(CleanInputs(spark, folder).stores)
 
 
 def line_revenue_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose revenue differs from price × quantity less discount."""
     return audits.line_revenue_audit(CleanInputs(spark, folder).sales)
 
 
 def price_asof_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales charged other than the list price valid on the order date."""
     inputs = CleanInputs(spark, folder)
     return audits.price_asof_audit(inputs.sales, inputs.landing.price_history)
 
 
 def orphan_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and product ids used by sales but missing from the masters."""
     inputs = CleanInputs(spark, folder)
     return audits.orphan_sales_report(inputs.sales, inputs.stores, inputs.products)
 
 
 def conflicting_sales_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids received in more than one differing version."""
     return audits.conflicting_sales_duplicates(Landing(spark, folder).transactions)
 
 
 def landing_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against received rows per landed file."""
     landing = Landing(spark, folder)
     return audits.landing_file_reconciliation(
         landing.landing_files, landing.transactions, landing.app_orders
@@ -306,14 +340,17 @@ def landing_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def raw_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, empty text, distinct and untypable values per raw till column."""
     return audits.raw_column_profile(Landing(spark, folder).transactions)
 
 
 def store_dimension_issues_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality issues of the raw store master per store id."""
     return audits.store_dimension_issues(Landing(spark, folder).stores)
 
 
 def product_dimension_issues_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality issues of the raw product master per product id."""
     return audits.product_dimension_issues(Landing(spark, folder).products)
 
 
@@ -324,6 +361,7 @@ def quarantine_rejected_sales_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def cleaning_loss_by_reason_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each cleaning rule removes, per table."""
     landing = Landing(spark, folder)
     return cleaning.cleaning_losses(landing.stores, landing.products, landing.transactions)
 
@@ -367,6 +405,7 @@ def mart_consistency_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refreshed_root(spark: SparkSession, folder: str, label: str) -> str:
+    """A fresh run folder holding all ten tables of a full refresh."""
     root = new_run_root(spark, label)
     layers.full_refresh(spark, Landing(spark, folder), root).collect()
     return root
@@ -387,6 +426,7 @@ def list_catalog_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_access_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per platform table and role allowed to read it."""
     return catalog.table_access_report(Landing(spark, folder).catalog_entries)
 
 
@@ -424,6 +464,7 @@ def ingest_app_orders_json_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unified_channel_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean till sales and clean app orders in one table with a channel."""
     inputs = CleanInputs(spark, folder)
     app_rows = app_orders.parse_app_orders(inputs.landing.app_orders)
     return channels.unified_channel_sales(inputs.sales, app_rows)
@@ -503,31 +544,38 @@ def stream_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_products_per_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products sold per store."""
     return sketches.approx_distinct_products_per_store(CleanInputs(spark, folder).sales)
 
 
 def approx_ticket_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile ticket per store."""
     return sketches.approx_ticket_quantiles(CleanInputs(spark, folder).sales)
 
 
 def approx_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold in at least one percent of all sales."""
     return sketches.frequent_products(CleanInputs(spark, folder).sales, 0.01)
 
 
 def discount_quantity_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of quantity on discount per category."""
     inputs = CleanInputs(spark, folder)
     return models.discount_quantity_regression(inputs.sales, inputs.products)
 
 
 def store_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast per store for the next three months."""
     return models.store_revenue_forecast(CleanInputs(spark, folder).sales, horizon=3)
 
 
 def product_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per store and product expected in the next week."""
     return models.product_demand_forecast(CleanInputs(spark, folder).sales)
 
 
 def store_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store segments by category mix and size (k-means, four segments)."""
     inputs = CleanInputs(spark, folder)
     return models.store_segments(inputs.sales, inputs.stores, inputs.products, k=4)
 
