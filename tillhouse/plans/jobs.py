@@ -341,7 +341,8 @@ def landing_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFra
 
 def raw_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs, empty text, distinct and untypable values per raw till column."""
-    return audits.raw_column_profile(Landing(spark, folder).transactions)
+    raw = Landing(spark, folder).table("raw_transactions", spread_rows=False)
+    return audits.raw_column_profile(raw)
 
 
 def store_dimension_issues_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,12 +56,18 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return df.repartition(2 * slots, *keys)
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table of a landing folder; large tables spread over all slots."""
+def read_raw(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """One raw table of a landing folder; large tables spread over all slots.
+
+    ``spread_rows=False`` gives the plain scan, for plans that are already
+    parallel in another way (for example one branch per column).
+    """
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
     df = spark.read.parquet(raw_path(folder, name))
-    return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
+    if spread_rows and name in GROWING_TABLES:
+        return spread(df, GROWING_TABLES[name])
+    return df
 
 
 class Landing:
@@ -72,11 +78,12 @@ class Landing:
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, spread_rows: bool = True) -> DataFrame:
         """The raw table as a lazy frame; the same plan is reused on every access."""
-        if name not in self._frames:
-            self._frames[name] = read_raw(self.spark, self.folder, name)
-        return self._frames[name]
+        key = f"{name}:{spread_rows}"
+        if key not in self._frames:
+            self._frames[key] = read_raw(self.spark, self.folder, name, spread_rows)
+        return self._frames[key]
 
     @property
     def stores(self) -> DataFrame:
