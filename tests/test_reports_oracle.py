@@ -47,3 +47,19 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+ZONE_FREE = [
+    (jobs.month_close_restatement_job, audits_sql.MONTH_CLOSE_RESTATEMENT_SQL),
+    (jobs.sales_freshness_check_job, audits_sql.SALES_FRESHNESS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_FREE, ids=[c[0].__name__ for c in ZONE_FREE])
+def test_wall_clock_results_do_not_depend_on_session_zone(spark, odd_folder, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    try:
+        assert_same_rows(job(spark, odd_folder), odd_folder, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

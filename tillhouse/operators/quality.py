@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur
+from tillhouse.functions.time import hours_between, ntz_literal
 from tillhouse.session import run_together
 from tillhouse.sources.files import read_table, table_path
 from tillhouse.specs import platform_tables
@@ -73,11 +74,7 @@ def sales_freshness_check(
         F.max("received_at").alias("latest_received_at"),
         F.max(parse_iso_date("order_date")).alias("latest_order_date"),
     )
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    age_seconds = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(
-        F.col("latest_received_at").cast("timestamp")
-    )
-    age = (age_seconds / F.lit(3_600_000_000.0)).alias("age_hours")
+    age = hours_between(F.col("latest_received_at"), ntz_literal(as_of)).alias("age_hours")
     return latest.select(
         "latest_received_at", "latest_order_date", age
     ).withColumn(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import cents, cents_to_eur
+from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
 from tillhouse.plans.keyed_store import CommitLog, KeyedStore
 from tillhouse.session import run_timestamp
@@ -83,7 +84,7 @@ class StreamingDailyRevenue:
         if high is not None:
             # A counted row is dropped from the state only once its day has been
             # published and its arrival is older than the retention period.
-            horizon = F.lit(high - _dt.timedelta(days=RETENTION_DAYS)).cast("timestamp_ntz")
+            horizon = ntz_literal(high - _dt.timedelta(days=RETENTION_DAYS))
             keep = F.col("received_at") >= horizon
             if closed_before is not None:
                 keep = keep | (F.col("order_date") > F.lit(closed_before))

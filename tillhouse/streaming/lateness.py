@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.parse import parse_iso_date
+from tillhouse.functions.time import hours_between
 
 LATENESS_DAYS = 7
 
@@ -25,10 +26,7 @@ def late_arrival_counts(stream: DataFrame) -> DataFrame:
     """Rows, dated rows, late rows and the longest delay per received day."""
     order_date = parse_iso_date("order_date")
     dated = order_date.isNotNull()
-    delay_hours = (
-        F.unix_micros(F.col("received_at").cast("timestamp"))
-        - F.unix_micros(order_date.cast("timestamp"))
-    ) / F.lit(3_600_000_000.0)
+    delay_hours = hours_between(order_date.cast("timestamp_ntz"), F.col("received_at"))
     return stream.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("rows_received"),
         F.count_if(dated).alias("dated_rows"),

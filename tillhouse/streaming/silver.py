@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
 from tillhouse.plans.keyed_store import CommitLog, KeyedStore
 from tillhouse.session import run_timestamp
@@ -71,7 +72,7 @@ class StreamingSilverSales:
                 candidates, ["transaction_id"], cleaning.sale_version_order()
             )
             self.silver.merge(cleaning.finish_sales(picked, at), replace_keys=ids)
-            horizon = F.lit(high - _dt.timedelta(days=RETENTION_DAYS)).cast("timestamp_ntz")
+            horizon = ntz_literal(high - _dt.timedelta(days=RETENTION_DAYS))
             self.versions.merge(typed, keep=F.col("received_at") >= horizon)
         self.log.record([(batch_id, high, at)], COMMIT_SCHEMA)
 
