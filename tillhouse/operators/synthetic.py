@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import zero_pad
+from tillhouse.session import shared_folder
 from tillhouse.operators.audits import expected_line_revenue
 
 # Discount fractions with their cumulative probabilities: none for half of
@@ -48,13 +49,40 @@ def _stepped(u: Column, steps) -> Column:
     return expr.otherwise(F.lit(steps[-1][1]))
 
 
-def _indexed(df: DataFrame, key: str) -> DataFrame:
-    """Dense 0-based index over a master, ordered by key.
+def _indexed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Dense 0-based index over unique keys, in key order, computed in parallel.
 
-    Masters are small; the index is a window over one sorted partition.
+    Rows are range-partitioned on the key; each partition numbers its own
+    rows, and the start of each partition is the number of rows in the
+    partitions before it. Only the per-partition counts (one row per
+    partition) are combined, so no task sees the whole table.
     """
-    w = Window.orderBy(key)
-    return df.withColumn("_idx", (F.row_number().over(w) - 1).cast("long"))
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    shared_folder(spark)
+    # Range bounds come from a sample, so the partitioned rows are checkpointed
+    # (to the shared checkpoint folder) and the counts and the numbering below
+    # read the very same partitions.
+    ranged = (
+        df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()).checkpoint()
+    )
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = counts.withColumn(
+        "_start",
+        F.coalesce(
+            F.sum("_rows").over(
+                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select("_part", "_start")
+    within = Window.partitionBy("_part").orderBy(key)
+    numbered = ranged.withColumn("_local", F.row_number().over(within) - 1)
+    return (
+        numbered.join(starts, "_part")
+        .withColumn("_idx", (F.col("_start") + F.col("_local")).cast("long"))
+        .drop("_part", "_start", "_local")
+    )
 
 
 def generate_sales(
