@@ -144,3 +144,30 @@ def test_plans_stay_in_the_jvm_and_aggregate_before_joining(spark, small_folder)
     spread = _plan(landing.transactions.select("store_id").filter(F.col("store_id") == "ST001"))
     assert "EqualTo(store_id,ST001)" in spread
     assert "BroadcastHashJoin" in _plan(enrich.enrich_sales(sales, stores, products))
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd_folder):
+    from tillhouse.plans import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            inputs = jobs.CleanInputs(spark, odd_folder)
+            by_store = marts.revenue_by_store(inputs.sales, inputs.stores).collect()
+            pct = sorted(map(str, jobs.store_ticket_percentiles_job(spark, odd_folder).collect()))
+            results.append(([tuple(r) for r in by_store], pct))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_enrich_keeps_every_sale_once(spark, odd_folder):
+    landing = Landing(spark, odd_folder)
+    sales = cleaning.clean_sales(landing.transactions)
+    enriched = enrich.enrich_sales(
+        sales, cleaning.clean_stores(landing.stores), cleaning.clean_products(landing.products)
+    )
+    assert enriched.count() == sales.count()
+    assert enriched.select("transaction_id").distinct().count() == sales.count()
