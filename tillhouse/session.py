@@ -58,9 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
     which is then also installed as its checkpoint folder.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if folder:
+        if not sc.getCheckpointDir():
+            # The session names the folder; let checkpoint() use it as well.
+            sc.setCheckpointDir(folder)
         return folder.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
