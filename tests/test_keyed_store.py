@@ -1,0 +1,53 @@
+"""The bucketed upsert store: version order, replacement, emptied buckets."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tillhouse.plans.keyed_store import CommitLog, KeyedStore
+from tillhouse.session import new_run_root
+
+DDL = "k string, v long, seen long"
+
+
+def _rows(store):
+    return sorted(tuple(r) for r in store.rows().collect())
+
+
+def test_latest_version_per_key_wins(spark):
+    store = KeyedStore(spark, new_run_root(spark, "test-store") + "/s", "k", [F.desc("seen")], 4)
+    store.merge(spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("a", 2, 2)], DDL))
+    assert _rows(store) == [("a", 2, 2), ("b", 1, 1)]
+    # An older version arriving later does not replace the newer one.
+    store.merge(spark.createDataFrame([("a", 9, 0), ("c", 3, 5)], DDL))
+    assert _rows(store) == [("a", 2, 2), ("b", 1, 1), ("c", 3, 5)]
+    # Merging the same batch again changes nothing.
+    store.merge(spark.createDataFrame([("a", 9, 0), ("c", 3, 5)], DDL))
+    assert _rows(store) == [("a", 2, 2), ("b", 1, 1), ("c", 3, 5)]
+
+
+def test_replaced_keys_and_emptied_buckets(spark):
+    store = KeyedStore(spark, new_run_root(spark, "test-store") + "/s", "k", [F.desc("seen")], 2)
+    keys = [f"k{i}" for i in range(20)]
+    store.merge(spark.createDataFrame([(k, 1, 1) for k in keys], DDL))
+    # Removing keys rewrites their buckets even when the batch brings no rows.
+    removed = spark.createDataFrame([(k,) for k in keys[:15]], "k string")
+    store.merge(spark.createDataFrame([], DDL), replace_keys=removed)
+    assert _rows(store) == sorted((k, 1, 1) for k in keys[15:])
+    # Replacing a key takes the batch's row even if it is older than the stored one.
+    again = spark.createDataFrame([("k19",)], "k string")
+    store.merge(spark.createDataFrame([("k19", 7, 0)], DDL), replace_keys=again)
+    assert ("k19", 7, 0) in _rows(store)
+    # Every remaining key removed: all buckets end up empty.
+    rest = spark.createDataFrame([(k,) for k in keys[15:]], "k string")
+    store.merge(spark.createDataFrame([], DDL), replace_keys=rest)
+    assert _rows(store) == []
+
+
+def test_commit_log_remembers_batches(spark):
+    path = new_run_root(spark, "test-log") + "/log"
+    log = CommitLog(spark, path)
+    assert log.committed_values("batch_id") == set()
+    log.record([(0, "x"), (1, "y")], "batch_id long, note string")
+    assert log.committed_values("batch_id") == {0, 1}
+    assert CommitLog(spark, path).committed_values("note") == {"x", "y"}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from tillhouse.plans import jobs
@@ -116,3 +118,37 @@ def test_bronze_and_arrival_monitor_over_many_micro_batches(spark, small_folder)
     query.awaitTermination()
     assert query.lastProgress is not None
     assert_same_rows(spark.read.parquet(report), small_folder, streaming_sql.STREAM_LATE_ARRIVALS_SQL)
+
+
+def test_invalid_newer_version_removes_a_transaction(spark):
+    """A later micro-batch holding only an invalid newer version deletes the sale."""
+    import tempfile
+
+    from tillhouse.session import new_run_root
+    from tillhouse.specs import RAW_TRANSACTIONS_DDL
+    from tillhouse.streaming import silver, sources
+
+    landing = tempfile.mkdtemp(prefix="tillhouse-invalid-")
+    # Made-up till rows for the test: TXA is valid, then corrected to a negative revenue.
+    first = [
+        ("TXA", "2024-03-01", "ST001", "PR0001", "2", "1.50", "0", "3.00", "pin", 1,
+         "2024-03-02 01:00:00"),
+        ("TXB", "2024-03-01", "ST002", "PR0002", "1", "2.00", "0", "2.00", "cash", 1,
+         "2024-03-02 01:00:00"),
+    ]
+    second = [
+        ("TXA", "2024-03-01", "ST001", "PR0001", "2", "1.50", "0", "-3.00", "pin", 2,
+         "2024-03-03 01:00:00"),
+    ]
+    for n, rows in enumerate((first, second), start=1):
+        frame = spark.createDataFrame(
+            [r[:-1] + (None,) for r in rows], RAW_TRANSACTIONS_DDL
+        ).withColumn("received_at", F.lit(rows[0][-1]).cast("timestamp_ntz"))
+        frame.coalesce(1).write.parquet(f"{landing}/raw_transactions-{n:03d}.parquet")
+    root = new_run_root(spark, "test-invalid")
+    target = silver.StreamingSilverSales(spark, root)
+    silver.start_streaming_silver(
+        sources.till_stream(spark, landing, max_files_per_trigger=1), target, f"{root}/ck"
+    ).awaitTermination()
+    assert len(target.log.committed_values("batch_id")) == 2
+    assert [r.transaction_id for r in target.rows().collect()] == ["TXB"]

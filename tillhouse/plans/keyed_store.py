@@ -110,8 +110,14 @@ class KeyedStore:
         dropped first, and the batch is not merged by order with them.
         """
         batch = batch.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        touched_keys = batch.select(BUCKET)
+        if replace_keys is not None:
+            # Buckets of removed keys must be rewritten even when no new row lands there.
+            touched_keys = touched_keys.unionByName(
+                replace_keys.select(self.bucket_of(F.col(self.key)).alias(BUCKET))
+            )
         touched = sorted(
-            r[0] for r in batch.select(BUCKET).distinct().collect() if r[0] is not None
+            r[0] for r in touched_keys.distinct().collect() if r[0] is not None
         )
         if not touched:
             return
