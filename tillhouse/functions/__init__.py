@@ -12,9 +12,11 @@ from tillhouse.functions.parse import (
     parse_int,
     parse_iso_date,
 )
+from tillhouse.functions.time import hours_between, micros_between, ntz_literal, wall_micros
 from tillhouse.functions.text import (
     format_amount,
     normalize_label,
+    offset_date,
     second_word,
     zero_pad,
 )
@@ -23,9 +25,14 @@ __all__ = [
     "cents",
     "cents_to_eur",
     "format_amount",
+    "hours_between",
+    "micros_between",
+    "ntz_literal",
+    "wall_micros",
     "mean_cents_half_up",
     "money_sum_cents",
     "normalize_label",
+    "offset_date",
     "parse_bool",
     "parse_double",
     "parse_int",
