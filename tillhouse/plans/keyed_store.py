@@ -27,6 +27,28 @@ BUCKET = "_bucket"
 MARKER = "_marker"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists on its file system; None when that cannot be asked."""
+    try:
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+        )
+    except Exception:  # sessions without JVM access fall back to reading
+        return None
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None before anything was written there."""
+    if path_exists(spark, path) is False:
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process created in the same call, on any file system.
 
@@ -64,10 +86,7 @@ class KeyedStore:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def _read_raw(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/data")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.path}/data")
 
     def rows(self) -> DataFrame | None:
         """Current rows, without markers and bucket column; None before any write."""
@@ -176,10 +195,7 @@ class CommitLog:
         self._known: dict[str, set] = {}
 
     def entries(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.path)
 
     def committed_values(self, column: str) -> set:
         if column not in self._known:

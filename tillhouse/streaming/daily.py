@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import cents, cents_to_eur
 from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
-from tillhouse.plans.keyed_store import CommitLog, KeyedStore
+from tillhouse.plans.keyed_store import CommitLog, KeyedStore, read_if_present
 from tillhouse.session import run_timestamp
 from tillhouse.streaming.lateness import LATENESS_DAYS, day_close
 from tillhouse.streaming.silver import RETENTION_DAYS
@@ -121,9 +120,8 @@ class StreamingDailyRevenue:
         committed = sorted(self.log.committed_values("batch_id"))
         if not committed:
             return None
-        try:
-            days = self.spark.read.parquet(f"{self.root}/daily")
-        except AnalysisException:
+        days = read_if_present(self.spark, f"{self.root}/daily")
+        if days is None:
             return None
         return days.filter(F.col("batch_id").isin(committed)).drop("batch_id")
 
