@@ -10,7 +10,8 @@ from tillhouse.llm.storage import written
 
 def _nearest(links: DataFrame) -> DataFrame:
     """node, low: the smallest of each node's neighbours and itself."""
-    return links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+    low = links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+    return low.hint("merge")  # many rounds of broadcasts would fill the driver
 
 
 def connected_components(links: DataFrame) -> DataFrame:
