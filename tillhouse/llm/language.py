@@ -52,10 +52,10 @@ def _letters(texts: pa.Array) -> pa.Array:
 def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(features, starts): per place its hashed sequences of one to three letters; where words start.
 
-    A word has one blank before it and two behind, so its sequences never reach
+    A word has two blanks before it and one behind, so its sequences never reach
     into the next one.
     """
-    text = "".join([f" {w}  " for w in words]) + "  "
+    text = "".join([f"  {w} " for w in words]) + "  "
     c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     one = c[:-2]
     two = one * np.uint64(0x9E3779B1) + c[1:-1]
