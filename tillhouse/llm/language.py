@@ -167,7 +167,8 @@ def _sampled(labelled: DataFrame, sample: int) -> DataFrame:
         .where(F.col("rank") <= sample)
         .select("doc_id")
     )
-    return labelled.join(picked, "doc_id", "left_semi")
+    # Its size is bounded by the number of languages times the sample.
+    return labelled.join(F.broadcast(picked), "doc_id", "left_semi")
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
