@@ -67,9 +67,9 @@ def test_full_refresh_rerun_gives_same_tables(spark, small_folder):
 def test_incremental_load_survives_stops(spark, small_folder):
     landing = Landing(spark, small_folder)
     root = new_run_root(spark, "test-incremental")
-    incremental.incremental_sales_upsert(spark, landing, root, files_per_batch=40, max_batches=1)
-    incremental.incremental_sales_upsert(spark, landing, root, files_per_batch=25, max_batches=2)
-    final = incremental.incremental_sales_upsert(spark, landing, root, files_per_batch=90)
+    incremental.incremental_sales_upsert(spark, landing, root, days_per_batch=40, max_batches=1)
+    incremental.incremental_sales_upsert(spark, landing, root, days_per_batch=25, max_batches=2)
+    final = incremental.incremental_sales_upsert(spark, landing, root, days_per_batch=90)
     cols = [c for c in cleaning.SALES_COLUMNS if c != "ingested_at"]
     expected = cleaning.clean_sales(landing.transactions).select(*cols)
     got = final.select(*cols)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillhouse.operators import analytics_sql, audits_sql, cleaning_sql, dashboard_sql
+from tillhouse.operators import audits, analytics_sql, audits_sql, cleaning_sql, dashboard_sql
 from tillhouse.plans import jobs
 from tests.oracle import assert_same_rows
 
@@ -63,3 +63,18 @@ def test_wall_clock_results_do_not_depend_on_session_zone(spark, odd_folder, job
         assert_same_rows(job(spark, odd_folder), odd_folder, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_month_close_of_one_sale_with_many_versions(spark):
+    """A sale that was corrected 100,000 times counts once, at the close and in the end."""
+    # Made-up till rows: one correction a minute from March on, each a cent dearer.
+    rows = spark.range(100_000).selectExpr(
+        "'TXA' AS transaction_id", "'2024-03-01' AS order_date", "'ST001' AS store_id",
+        "'PR0001' AS product_id", "'1' AS quantity", "'1' AS unit_price_eur", "'0' AS discount_pct",
+        "CAST(CAST(id / 100 AS DECIMAL(12, 2)) AS STRING) AS revenue_eur", "'pin' AS payment_method",
+        "id AS file_id", "TIMESTAMP_NTZ'2024-03-02 00:00:00' + make_dt_interval(0, 0, CAST(id AS INT)) AS received_at",
+    )
+    (row,) = audits.month_close_restatement(rows).collect()
+    before_close = 34 * 24 * 60 - 1  # the last whole minute before 5 April
+    assert (row.year, row.month, row.close_transaction_count, row.final_transaction_count) == (2024, 3, 1, 1)
+    assert (row.close_revenue_eur, row.final_revenue_eur) == (before_close / 100, 999.99)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -85,11 +86,21 @@ def test_regression_recovers_a_known_line(spark):
 
 def test_revenue_forecast_follows_a_linear_trend(spark):
     # Made-up monthly sales for the test: revenue grows by 10 euros a month.
-    rows = [("S1", 2024, m, 1, 100.0 + 10 * m) for m in range(1, 13)]
+    # A stray sale is dated in the next January.
+    days = [dt.date(2024, m, d) for m in range(1, 13) for d in range(1, 32) if m != 2 or d < 29
+            if not (d == 31 and m in (4, 6, 9, 11))]
+    rows = [("S1", d, d.year, d.month, 1, 100.0 + 10 * d.month if d.day == 1 else 0.0) for d in days]
+    rows.append(("S1", dt.date(2025, 1, 2), 2025, 1, 1, 5.0))
+    rows += [("S2", d, d.year, d.month, 1, 1.0) for d in days for _ in range(10)]
+    rows.append(("S3", dt.date(2024, 11, 5), 2024, 11, 1, 80.0))
     sales = spark.createDataFrame(
-        rows, "store_id string, year int, month int, quantity int, revenue_eur double"
+        rows, "store_id string, order_date date, year int, month int, quantity int, revenue_eur double"
     )
-    out = models.store_revenue_forecast(sales, horizon=2).orderBy("months_ahead").collect()
+    idle = models.store_revenue_forecast(sales, horizon=1).filter("store_id = 'S3'").first()
+    assert (idle.history_months, idle.trend_eur_per_month, idle.forecast_revenue_eur) == (2, -80.0, 0.0)
+    sales = sales.filter("store_id <> 'S3'")
+    out = models.store_revenue_forecast(sales, horizon=2).filter("store_id = 'S1'")
+    out = out.orderBy("months_ahead").collect()
     assert [(r.year, r.month) for r in out] == [(2025, 1), (2025, 2)]
     assert [r.forecast_revenue_eur for r in out] == [230.0, 240.0]
 
@@ -151,3 +162,16 @@ def test_data_dictionary_describes_written_tables(spark, small_folder):
         assert [(r.column_name, r.data_type) for r in got] == spec.column_types()
         assert [r.position for r in got] == list(range(1, len(got) + 1))
     assert len(by_table) == 7
+
+
+def test_forecast_jobs_leave_out_stray_january_sales(spark, odd_folder):
+    """Chain totals stay near a typical period although a few sales are dated in January."""
+    sales = _clean(spark, odd_folder).sales.filter(F.col("order_date").isNotNull())
+    assert sales.filter("year = 2025").count() > 0
+    year = sales.filter("year = 2024").agg(F.sum("revenue_eur"), F.sum("quantity")).first()
+    months = jobs.store_revenue_forecast_job(spark, odd_folder).filter("months_ahead = 1")
+    assert {(r.year, r.month) for r in months.collect()} == {(2025, 1)}
+    assert 0.75 * year[0] / 12 < months.agg(F.sum("forecast_revenue_eur")).first()[0] < 1.25 * year[0] / 12
+    weeks = jobs.product_demand_forecast_job(spark, odd_folder)
+    assert {r[0] for r in weeks.select("forecast_week_start").distinct().collect()} == {dt.date(2024, 12, 30)}
+    assert 0.7 * year[1] / 52 < weeks.agg(F.sum("forecast_units")).first()[0] < 1.4 * year[1] / 52

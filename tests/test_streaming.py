@@ -56,7 +56,7 @@ def test_stream_over_many_micro_batches(spark, small_folder):
     silver.start_streaming_silver(
         sources.till_stream(spark, landing, max_files_per_trigger=1), target, f"{root}/ck1"
     ).awaitTermination()
-    assert len(target.log.committed_values("batch_id")) == 5
+    assert target.log.records().count() == 5
     assert_same_rows(
         target.rows(), small_folder, streaming_sql.STREAM_CLEAN_SALES_SQL, ignore=("ingested_at",)
     )
@@ -89,7 +89,7 @@ def test_streams_resume_from_saved_progress(spark, small_folder):
         bronze.start_bronze_ingest(stream, bronze_path, f"{root}/ck-bronze").awaitTermination()
         stream = sources.till_stream(spark, landing, max_files_per_trigger=1)
         silver.start_streaming_silver(stream, target, f"{root}/ck-silver").awaitTermination()
-    assert len(target.log.committed_values("batch_id")) == 4
+    assert target.log.records().count() == 4
     assert_same_rows(
         spark.read.parquet(bronze_path), small_folder, streaming_sql.STREAM_BRONZE_INGEST_SQL
     )
@@ -150,5 +150,5 @@ def test_invalid_newer_version_removes_a_transaction(spark):
     silver.start_streaming_silver(
         sources.till_stream(spark, landing, max_files_per_trigger=1), target, f"{root}/ck"
     ).awaitTermination()
-    assert len(target.log.committed_values("batch_id")) == 2
+    assert target.log.records().count() == 2
     assert [r.transaction_id for r in target.rows().collect()] == ["TXB"]

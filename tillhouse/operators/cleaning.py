@@ -221,12 +221,8 @@ def sales_rejections(raw: DataFrame) -> DataFrame:
     that survives is chosen among those distinct rows, and the copies are
     regenerated at the end, chunked across tasks.
     """
-    raw = raw.select(*RAW_SALES_COLUMNS)
-    keyless = raw.filter(F.col("transaction_id").isNull()).withColumn(
-        "reason", F.lit("null_key")
-    )
     distinct_rows = (
-        raw.filter(F.col("transaction_id").isNotNull())
+        raw.select(*RAW_SALES_COLUMNS)
         .groupBy(*RAW_SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
@@ -252,7 +248,8 @@ def sales_rejections(raw: DataFrame) -> DataFrame:
     # The survivor per id comes from a top-1 window (limited per task before
     # the shuffle), and is matched back on all columns, NULL equal to NULL, so
     # an id with very many versions is spread by the join keys.
-    picked = first_per_key(typed, ["transaction_id"], order).select(
+    keyed = typed.filter(F.col("transaction_id").isNotNull())
+    picked = first_per_key(keyed, ["transaction_id"], order).select(
         *[F.col(c).alias(f"_s_{c}") for c in RAW_SALES_COLUMNS], F.lit(True).alias("_survivor")
     )
     matched = typed.join(
@@ -261,19 +258,21 @@ def sales_rejections(raw: DataFrame) -> DataFrame:
         "left",
     )
     survivor = F.coalesce(F.col("_survivor"), F.lit(False))
-    duplicates = matched.select(
-        *RAW_SALES_COLUMNS,
-        (F.col(COPIES) - F.when(survivor, F.lit(1)).otherwise(F.lit(0))).alias(COPIES),
-    ).withColumn("reason", F.lit("duplicate"))
-    invalid = matched.filter(survivor & ~valid_revenue("_t_revenue_eur")).select(
-        *RAW_SALES_COLUMNS, F.lit("invalid_revenue").alias("reason")
-    )
-    return (
-        repeat_rows(duplicates, COPIES)
-        .select(*RAW_SALES_COLUMNS, "reason")
-        .unionByName(invalid)
-        .unionByName(keyless)
+
+    def rejected(reason: str, copies: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), copies.cast("long").alias("_rejected"))
+
+    invalid = survivor & ~valid_revenue("_t_revenue_eur")
+    reasons = F.when(
+        F.col("transaction_id").isNull(), F.array(rejected("null_key", F.col(COPIES)))
+    ).otherwise(
+        F.array(
+            rejected("duplicate", F.col(COPIES) - survivor.cast("int")),
+            rejected("invalid_revenue", invalid.cast("int")),
+        )
     )
+    found = matched.select(*RAW_SALES_COLUMNS, F.inline(reasons))
+    return repeat_rows(found, "_rejected").select(*RAW_SALES_COLUMNS, "reason")
 
 
 def _stacked(df: DataFrame, table: str, measures: dict[str, Column]) -> DataFrame:

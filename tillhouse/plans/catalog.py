@@ -35,44 +35,18 @@ def create_schema(spark: SparkSession, name: str, location: str, comment: str |
     )
 
 
-def _location_of(spark: SparkSession, qualified: str) -> str | None:
-    rows = spark.sql(
-        "DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": qualified}
-    ).collect()
-    for row in rows:
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
-
-
-def _plain_path(p: str) -> str:
-    return p.replace("file://", "").replace("file:", "").rstrip("/")
-
-
-def _same_place(a: str | None, b: str) -> bool:
-    if a is None:
-        return False
-    return _plain_path(a) == _plain_path(b)
-
-
 def register_table(
     spark: SparkSession, schema: str, name: str, path: str, comment: str | None
 ) -> None:
     """Registers ``schema.name`` over the folder at ``path`` without copying.
 
-    A registration that already points at ``path`` is left as it is; one
-    that points elsewhere (an earlier refresh root) is moved to ``path``.
+    An existing registration stays as it is, wherever it points.
     """
     qualified = quote_identifier(schema, name)
     if not spark.catalog.tableExists(qualified):
         spark.catalog.createTable(
             qualified, path=path, source=TABLE_FORMAT, description=comment or ""
         )
-        return
-    if not _same_place(_location_of(spark, qualified), path):
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:t) SET LOCATION :loc", args={"t": qualified, "loc": path}
-        )
     spark.catalog.refreshTable(qualified)
 
 

@@ -1,91 +1,86 @@
-"""Incremental load of till files into silver sales, file batch by file batch.
-
-Files are taken in landing order (``landed_at``, then ``file_id``); files
-that delivered rows without being listed in the manifest come last, in
-order of their first row. A batch merges its rows into a store of the
-latest version per transaction, exactly as the cleaning rules choose
-versions, and the silver table is that store's valid versions. The file
-ids of every committed batch are recorded; a restart skips them, so any
-batch split and any number of stops give the same silver rows.
+"""Incremental load of till files into silver sales, in batches of landing days.
+
+A file belongs to the day on which it landed; files that the manifest does not list
+belong to the day on which their rows were received. A batch is a run of days whose
+rows are typed and written once, whatever has been loaded before. Silver sales are
+the versions that count among all recorded batches, so any batch split and any number
+of stops give the same rows.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
-from tillhouse.plans.keyed_store import CommitLog, KeyedStore
+from tillhouse.plans.version_log import Record, VersionLog
 from tillhouse.session import run_timestamp
 from tillhouse.sources.raw import Landing
 
-COMMIT_SCHEMA = "batch_no long, file_id long, committed_at timestamp"
-
+DAY = "landing_day"
 
-def file_order(landing: Landing, entity: str = "sales") -> list[int]:
-    """File ids in processing order: listed files by landing time, then unlisted.
 
-    The manifest is one row per file, small next to the rows it describes,
-    so the ordered id list is read on the driver to drive the batches.
-    """
+def with_landing_day(landing: Landing, entity: str = "sales") -> DataFrame:
+    """The till rows with the day on which their file landed."""
     listed = landing.landing_files.filter(F.col("entity") == entity).select(
-        "file_id", F.col("landed_at").alias("_t"), F.lit(0).alias("_unlisted")
-    )
-    seen = landing.transactions.groupBy("file_id").agg(F.min("received_at").alias("_t"))
-    unlisted = seen.join(listed.select("file_id"), "file_id", "left_anti").withColumn(
-        "_unlisted", F.lit(1)
-    )
-    ordered = listed.unionByName(unlisted.select("file_id", "_t", "_unlisted")).orderBy(
-        "_unlisted", "_t", "file_id"
+        "file_id", F.to_date("landed_at").alias("_landed")
     )
-    return [r.file_id for r in ordered.collect()]
+    rows = landing.transactions.join(listed, "file_id", "left")
+    return rows.withColumn(DAY, F.coalesce("_landed", F.to_date("received_at"))).drop("_landed")
 
 
-def sales_version_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedStore:
-    return KeyedStore(
-        spark,
-        f"{root.rstrip('/')}/state/sales_versions",
-        "transaction_id",
-        cleaning.sale_version_order(),
-        buckets,
-    )
+def sales_versions(spark: SparkSession, root: str) -> VersionLog:
+    path = f"{root.rstrip('/')}/state/sales_versions"
+    return VersionLog(spark, path, "transaction_id", cleaning.sale_version_order())
 
 
 def incremental_sales_upsert(
     spark: SparkSession,
     landing: Landing,
     root: str,
-    files_per_batch: int = 64,
+    days_per_batch: int = 31,
     max_batches: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
-    """Loads pending till files in batches and returns silver sales.
+    """Loads the landing days that are not loaded yet, and returns silver sales.
 
-    ``max_batches`` stops the run early (as a stop would); calling again
-    with the same ``root`` resumes after the last committed batch.
+    ``max_batches`` stops the run early (as a stop would); calling again with the
+    same ``root`` resumes after the last recorded batch. Files land in order: none
+    arrives for a day that is loaded already.
     """
-    store = sales_version_store(spark, root, buckets)
-    log = CommitLog(spark, f"{root.rstrip('/')}/state/committed_files")
-    done = log.committed_values("file_id")
-    pending = [f for f in file_order(landing) if f not in done]
-    batch_no = len(log.committed_values("batch_no"))
-    batches = [pending[i : i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for files in batches[:max_batches]:
+    log = sales_versions(spark, root)
+    rows = with_landing_day(landing)
+    last = log.last()
+    if last is not None and last.closed_through is not None:
+        rows = rows.filter(F.col(DAY) > F.lit(last.closed_through))
+    # One row per calendar day with files.
+    days = [r[0] for r in rows.select(DAY).distinct().orderBy(DAY).collect() if r[0] is not None]
+    batch = -1 if last is None else last.batch
+    for start in range(0, len(days), days_per_batch)[:max_batches]:
+        batch += 1
+        span = days[start : start + days_per_batch]
         at = run_timestamp()
-        rows = landing.transactions.filter(F.col("file_id").isin(files))
-        versions = cleaning.type_sales(rows).filter(F.col("transaction_id").isNotNull())
-        store.merge(versions.withColumn("ingested_at", F.lit(at).cast("timestamp")))
-        log.record([(batch_no, f, at) for f in files], COMMIT_SCHEMA)
-        batch_no += 1
-    return silver_sales(store)
-
-
-def silver_sales(store: KeyedStore) -> DataFrame:
-    """Silver sales of a version store: the valid latest versions."""
-    rows = store.rows()
-    if rows is None:
-        return store.spark.createDataFrame([], cleaning.SALES_SPEC_DDL)
-    valid = rows.filter(cleaning.valid_revenue())
+        load_days(log, rows, batch, span[0], span[-1], at)
+        log.record(Record(batch, closed_through=span[-1]), at)
+    return silver_sales(log)
+
+
+def load_days(
+    log: VersionLog, rows: DataFrame, batch: int, first: _dt.date, last: _dt.date, at: _dt.datetime
+) -> None:
+    """Writes the typed versions of the files that landed from ``first`` to ``last``."""
+    typed = cleaning.type_sales(rows.filter(F.col(DAY).between(F.lit(first), F.lit(last))))
+    keyed = typed.filter(F.col("transaction_id").isNotNull())
+    log.write(batch, keyed.withColumn("ingested_at", cleaning.ingest_stamp(at)))
+
+
+def silver_sales(log: VersionLog) -> DataFrame:
+    """Silver sales of a version log: the valid versions that count."""
+    last = log.last()
+    if last is None:
+        return log.spark.createDataFrame([], cleaning.SALES_SPEC_DDL)
+    valid = log.chosen(last.base, last.batch).filter(cleaning.valid_revenue())
     return valid.withColumns(
         {"year": F.year("order_date"), "month": F.month("order_date")}
     ).select(*cleaning.SALES_COLUMNS)

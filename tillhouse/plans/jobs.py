@@ -21,7 +21,7 @@ from tillhouse.specs import SALES
 from tillhouse.streaming import bronze, daily, lateness
 from tillhouse.streaming import silver as streaming_silver
 from tillhouse.streaming import sources as streaming_sources
-from tillhouse.session import new_run_root, run_timestamp
+from tillhouse.session import new_run_root, platform_root, run_timestamp
 from tillhouse.sources.files import overwrite_table, read_table, table_path
 from tillhouse.sources.raw import Landing
 
@@ -341,7 +341,7 @@ def landing_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFra
 
 def raw_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs, empty text, distinct and untypable values per raw till column."""
-    raw = Landing(spark, folder).table("raw_transactions", spread_rows=False)
+    raw = Landing(spark, folder).transactions
     return audits.raw_column_profile(raw)
 
 
@@ -414,13 +414,15 @@ def _refreshed_root(spark: SparkSession, folder: str, label: str) -> str:
 
 def register_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes all layers, then registers silver and gold in the catalog."""
-    root = _refreshed_root(spark, folder, "catalog")
+    root = platform_root(spark)
+    layers.full_refresh(spark, Landing(spark, folder), root).collect()
     return catalog.register_catalog(spark, Landing(spark, folder).catalog_entries, root)
 
 
 def list_catalog_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the platform tables, then lists each schema's tables."""
-    root = _refreshed_root(spark, folder, "listing")
+    root = platform_root(spark)
+    layers.full_refresh(spark, Landing(spark, folder), root).collect()
     entries = Landing(spark, folder).catalog_entries
     catalog.register_catalog(spark, entries, root).collect()
     return catalog.list_catalog_tables(spark, entries)

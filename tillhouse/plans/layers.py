@@ -11,8 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, marts
 from tillhouse.session import run_timestamp, run_together
@@ -62,19 +61,15 @@ def refresh_silver(
 ) -> DataFrame:
     """Cleans the three bronze tables into silver and reconciles row counts.
 
-    All three silver tables carry the same ``ingested_at``. The bronze row
-    count is observed while the cleaning job scans bronze, so each table is
-    read once.
+    All three silver tables carry the same ``ingested_at``. Counting a bronze
+    table reads only the footers of its files.
     """
     at = at or run_timestamp()
 
     def clean_one(name: str) -> tuple[int, int]:
-        before = Observation()
-        bronze = read_table(spark, table_path(root, "bronze", name)).observe(
-            before, F.count(F.lit(1)).alias("rows")
-        )
+        bronze = read_table(spark, table_path(root, "bronze", name))
         after = overwrite_table(CLEANERS[name](bronze, at), table_path(root, "silver", name))
-        return int(before.get["rows"]), after
+        return bronze.count(), after
 
     counts = run_together({name: (lambda name=name: clean_one(name)) for name in BRONZE_NAMES})
     report = []

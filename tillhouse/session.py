@@ -83,6 +83,11 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def platform_root(spark: SparkSession) -> str:
+    """The one folder whose tables each refresh replaces, so that registered names stay current."""
+    return f"{shared_folder(spark)}/tillhouse/platform"
+
+
 def run_timestamp() -> _dt.datetime:
     """One processing time for a whole run, shared by every table it writes."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -69,7 +69,11 @@ def _integer(v: Column, path: str) -> Column:
 
 
 def with_payload(raw: DataFrame) -> DataFrame:
-    """Adds the parsed payload ``_v``; NULL unless it is a JSON object."""
+    """Adds the parsed payload ``_v``; NULL unless it is a JSON object.
+
+    An object may name a field twice; the last value counts.
+    """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("payload")
     return raw.withColumn(
         "_v", F.when(F.schema_of_variant(v).startswith("OBJECT"), v)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import new_run_root
+
 TABLE_FORMAT = "parquet"
 
 
@@ -43,6 +45,13 @@ def overwrite_table(
     return int(obs.get["rows"])
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once into a fresh run folder and read back, for plans that use it several times."""
+    folder = new_run_root(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -50,6 +59,7 @@ def read_csv(
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)  # text may hold line breaks
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -9,14 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables that grow with the data volume, with the key their rows are spread
-# on; the other raw tables are small and fixed.
-GROWING_TABLES = {
-    "raw_transactions": ("transaction_id",),
-    "raw_app_orders": ("file_id", "line_no"),
-    "landing_files": ("file_id",),
-}
-
 RAW_TABLES = (
     "raw_stores",
     "raw_products",
@@ -28,46 +20,20 @@ RAW_TABLES = (
 )
 
 
+# Till exports land next to each other as raw_transactions*.parquet; batch and
+# streaming jobs read the same files.
+PATTERNS = {"raw_transactions": "raw_transactions*"}
+
+
 def raw_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spreads a scan over all task slots when it yields fewer splits than slots.
-
-    A large file written as one row group is read by one task, and every
-    narrow step after the scan (parsing, typing) would then run on one
-    core. Below the cluster's parallelism the rows are hash-partitioned on
-    the table's key: deterministic under task retries, no sort needed, and
-    the later deduplication window on that key reuses the partitioning
-    instead of shuffling again. A scan of many files, as at scale, already
-    has more splits than slots and is left as it is. Filters and column
-    pruning still reach the scan below the shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan's own splits
-        return df
-    if splits >= slots:
-        return df
-    # Two partitions per slot balance uneven keys; a later aggregation or
-    # window on the same key reuses this partitioning whatever its size.
-    return df.repartition(2 * slots, *keys)
-
-
-def read_raw(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """One raw table of a landing folder; large tables spread over all slots.
-
-    ``spread_rows=False`` gives the plain scan, for plans that are already
-    parallel in another way (for example one branch per column).
-    """
+    return f"{folder.rstrip('/')}/{PATTERNS.get(name, name)}.parquet"
+
+
+def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw table of a landing folder."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
-    df = spark.read.parquet(raw_path(folder, name))
-    if spread_rows and name in GROWING_TABLES:
-        return spread(df, GROWING_TABLES[name])
-    return df
+    return spark.read.parquet(raw_path(folder, name))
 
 
 class Landing:
@@ -78,12 +44,11 @@ class Landing:
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
 
-    def table(self, name: str, spread_rows: bool = True) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """The raw table as a lazy frame; the same plan is reused on every access."""
-        key = f"{name}:{spread_rows}"
-        if key not in self._frames:
-            self._frames[key] = read_raw(self.spark, self.folder, name, spread_rows)
-        return self._frames[key]
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.folder, name)
+        return self._frames[name]
 
     @property
     def stores(self) -> DataFrame:

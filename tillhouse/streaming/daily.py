@@ -2,11 +2,10 @@
 
 A till row counts for its order day only if it arrives within seven days
 after that day ends; later rows are dropped. Of the counting rows of one
-transaction the earliest received counts. The counting row per transaction
-is kept in a bucketed upsert store (ordered by arrival), and a day is
-published once the stream's high-water mark of ``received_at`` has passed
-its close; nothing can change it afterwards. At the end of a bounded run
-the days not yet closed are reported from the same store.
+transaction the earliest received counts. Counting rows are kept in a version
+log (ordered by arrival), and a day is published once the latest arrival has
+passed its close; nothing can change it afterwards. At the end of a bounded run
+the days not yet closed are reported from the same log.
 """
 
 from __future__ import annotations
@@ -20,12 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import cents, cents_to_eur
 from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
-from tillhouse.plans.keyed_store import CommitLog, KeyedStore, read_if_present
+from tillhouse.plans.version_log import VersionLog
 from tillhouse.session import run_timestamp
 from tillhouse.streaming.lateness import LATENESS_DAYS, day_close
-from tillhouse.streaming.silver import RETENTION_DAYS
+from tillhouse.streaming.silver import RETENTION_DAYS, base_is_due, next_record
 
-COMMIT_SCHEMA = "batch_id long, high_water timestamp_ntz, closed_through date, committed_at timestamp"
 DAILY_SCHEMA = "store_id string, order_date date, total_revenue_eur double, transaction_count bigint"
 
 
@@ -57,93 +55,56 @@ def daily_totals(counted: DataFrame) -> DataFrame:
 class StreamingDailyRevenue:
     """State and output of the streaming daily store revenue."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.counted = KeyedStore(
-            spark, f"{root}/state/counted", "transaction_id", first_arrival_order(), buckets
+        self.root = root.rstrip("/")
+        self.log = VersionLog(
+            spark, f"{self.root}/state/counted", "transaction_id", first_arrival_order()
         )
-        self.log = CommitLog(spark, f"{root}/state/daily_commits")
-
-    def _last(self) -> tuple[_dt.datetime | None, _dt.date | None]:
-        log = self.log.entries()
-        if log is None:
-            return None, None
-        row = log.agg(F.max("high_water"), F.max("closed_through")).collect()[0]
-        return row[0], row[1]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.log.committed_values("batch_id"):
+        """Takes in one micro-batch and publishes the days that it closes."""
+        last = self.log.last()
+        if last is not None and batch_id <= last.batch:
             return
-        previous_high, closed_before = self._last()
-        latest = batch.agg(F.max("received_at")).collect()[0][0]
-        high = max([t for t in (latest, previous_high) if t is not None], default=None)
-        rows = counting_rows(batch)
-        if high is not None:
-            # A counted row is dropped from the state only once its day has been
-            # published and its arrival is older than the retention period.
-            horizon = ntz_literal(high - _dt.timedelta(days=RETENTION_DAYS))
-            keep = F.col("received_at") >= horizon
-            if closed_before is not None:
-                keep = keep | (F.col("order_date") > F.lit(closed_before))
-            else:
-                keep = F.lit(True)
-            self.counted.merge(rows, keep=keep)
-        closed_through = closed_before
-        if high is not None:
-            # Day D is closed once the high-water mark is past D + lateness + 1 day.
-            closed_through = (high - _dt.timedelta(days=LATENESS_DAYS + 1)).date()
-            if high.time() == _dt.time(0):
-                closed_through -= _dt.timedelta(days=1)
-        state = self.counted.rows()
-        if state is not None and closed_through is not None:
-            newly = state.filter(F.col("order_date") <= F.lit(closed_through))
-            if closed_before is not None:
-                newly = newly.filter(F.col("order_date") > F.lit(closed_before))
-            (
-                daily_totals(newly)
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{self.root}/daily")
-            )
-        self.log.record([(batch_id, high, closed_through, run_timestamp())], COMMIT_SCHEMA)
+        self.log.write(batch_id, counting_rows(batch))
+        record = next_record(self.log, batch_id, batch.agg(F.max("received_at")).first()[0])
+        if record.high is not None:
+            # Day D is closed once the latest arrival is past D + lateness + 1 day.
+            closed = (record.high - _dt.timedelta(days=LATENESS_DAYS + 1, microseconds=1)).date()
+            chosen = self.log.chosen(record.base, batch_id)
+            newly = chosen.filter(F.col("order_date") <= F.lit(closed))
+            if record.closed_through is not None:
+                newly = newly.filter(F.col("order_date") > F.lit(record.closed_through))
+            daily_totals(newly).write.mode("overwrite").parquet(f"{self.root}/daily/batch={batch_id}")
+            record = record._replace(closed_through=closed)
+            if base_is_due(record):
+                # A counted row also keeps later versions of its transaction from counting.
+                horizon = ntz_literal(record.high - _dt.timedelta(days=RETENTION_DAYS))
+                still = (F.col("received_at") >= horizon) | (F.col("order_date") > F.lit(closed))
+                self.log.start_base(batch_id, chosen.filter(still))
+                record = record._replace(base=batch_id, base_high=record.high)
+        self.log.record(record, run_timestamp())
 
     def published(self) -> DataFrame | None:
-        """Closed days published by committed batches.
-
-        Each batch writes its own partition (replaced whole if the batch is
-        replayed); partitions of batches that never committed are ignored.
-        """
-        committed = sorted(self.log.committed_values("batch_id"))
-        if not committed:
-            return None
-        days = read_if_present(self.spark, f"{self.root}/daily")
-        if days is None:
+        """The closed days, as published by recorded micro-batches."""
+        log = self.log.records()
+        batches = [] if log is None else log.filter("high is not null").select("batch").distinct().collect()
+        if not batches:
             return None
-        return days.filter(F.col("batch_id").isin(committed)).drop("batch_id")
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(
+            *[f"{self.root}/daily/batch={r.batch}" for r in batches]
+        )
 
     def result(self) -> DataFrame:
         """Published closed days plus the days still open at the end of the run."""
-        _, closed_through = self._last()
-        parts = []
-        published = self.published()
-        if published is not None:
-            parts.append(published)
-        state = self.counted.rows()
-        if state is not None:
-            still_open = state
-            if closed_through is not None:
-                still_open = state.filter(F.col("order_date") > F.lit(closed_through))
-            parts.append(daily_totals(still_open))
-        if not parts:
+        days = self.published()
+        if days is None:
             return self.spark.createDataFrame([], DAILY_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("store_id", "order_date", "total_revenue_eur", "transaction_count")
+        last = self.log.last()
+        chosen = self.log.chosen(last.base, last.batch)
+        still_open = chosen.filter(F.col("order_date") > F.lit(last.closed_through))
+        return days.unionByName(daily_totals(still_open))
 
 
 def start_daily_revenue(

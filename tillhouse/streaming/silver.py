@@ -1,14 +1,11 @@
 """Silver sales kept current from the till stream.
 
-Each micro-batch is handled with ``foreachBatch``: its rows are typed as in
-batch cleaning and merged into two bucketed upsert stores. The version
-store keeps, per transaction, the version the cleaning rules would pick so
-far (valid or not); ids whose last version is more than the retention
-period behind the stream's high-water mark are dropped from it, which
-bounds the state. The silver store holds the valid picks: every id of the
-batch is replaced by its new pick, or removed when that pick is invalid.
-Batches already recorded in the commit log are skipped, so a micro-batch
-replayed after a failure changes nothing.
+Each micro-batch writes its typed rows once, to a version log. A transaction can
+change for 60 days after its last version; once a week the sales behind that are
+written to the closed part of the table, and the log starts anew from the others.
+What a micro-batch reads and writes is thus bounded by 60 days of sales, however
+long the stream has run. A micro-batch that is replayed after a stop replaces what it
+had written, or is skipped if it was recorded.
 """
 
 from __future__ import annotations
@@ -21,66 +18,66 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
-from tillhouse.plans.keyed_store import CommitLog, KeyedStore
+from tillhouse.plans.version_log import Record, VersionLog
 from tillhouse.session import run_timestamp
 
 RETENTION_DAYS = 60
-COMMIT_SCHEMA = "batch_id long, high_water timestamp_ntz, committed_at timestamp"
+CLOSE_EVERY_DAYS = 7
+
+
+def next_record(log: VersionLog, batch: int, arrived: _dt.datetime | None) -> Record:
+    """The record that a batch starts from: the last one, moved on to the latest arrival."""
+    last = log.last() or Record(-1)
+    high = max([t for t in (arrived, last.high) if t is not None], default=None)
+    return last._replace(batch=batch, high=high, base_high=last.base_high or high)
+
+
+def base_is_due(record: Record) -> bool:
+    """Whether the log has run long enough since its base to start anew."""
+    return record.high is not None and record.high - record.base_high >= _dt.timedelta(
+        days=CLOSE_EVERY_DAYS
+    )
 
 
 class StreamingSilverSales:
-    """The state and output tables of the streaming silver refresh."""
+    """The open versions and the closed part of the streaming silver table."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.versions = KeyedStore(
-            spark, f"{root}/state/open_versions", "transaction_id",
-            cleaning.sale_version_order(), buckets,
-        )
-        self.silver = KeyedStore(
-            spark, f"{root}/silver/sales", "transaction_id",
-            [F.col("ingested_at").desc()], buckets,
+        self.root = root.rstrip("/")
+        self.log = VersionLog(
+            spark, f"{self.root}/state/open_versions", "transaction_id", cleaning.sale_version_order()
         )
-        self.log = CommitLog(spark, f"{root}/state/silver_commits")
-
-    def high_water(self) -> _dt.datetime | None:
-        log = self.log.entries()
-        if log is None:
-            return None
-        return log.agg(F.max("high_water")).collect()[0][0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merges one micro-batch into the version and silver stores."""
-        if batch_id in self.log.committed_values("batch_id"):
+        """Takes in one micro-batch."""
+        last = self.log.last()
+        if last is not None and batch_id <= last.batch:
             return
         at = run_timestamp()
         typed = cleaning.type_sales(batch).filter(F.col("transaction_id").isNotNull())
-        latest = typed.agg(F.max("received_at")).collect()[0][0]
-        previous = self.high_water()
-        high = max([t for t in (latest, previous) if t is not None], default=None)
-        if latest is not None:
-            ids = typed.select("transaction_id").distinct()
-            # The pick per id of this batch: best of its stored version and the new ones.
-            # Silver is updated first, from the version store as it was before this batch,
-            # so a replay after a failure computes the same picks.
-            stored = self.versions.rows_in_buckets(typed)
-            candidates = typed if stored is None else stored.join(
-                ids, "transaction_id", "left_semi"
-            ).unionByName(typed)
-            picked = cleaning.first_per_key(
-                candidates, ["transaction_id"], cleaning.sale_version_order()
-            )
-            self.silver.merge(cleaning.finish_sales(picked, at), replace_keys=ids)
-            horizon = ntz_literal(high - _dt.timedelta(days=RETENTION_DAYS))
-            self.versions.merge(typed, keep=F.col("received_at") >= horizon)
-        self.log.record([(batch_id, high, at)], COMMIT_SCHEMA)
+        arrived = self.log.write(batch_id, typed)
+        record = next_record(self.log, batch_id, arrived.agg(F.max("received_at")).first()[0])
+        if base_is_due(record):
+            chosen = self.log.chosen(record.base, batch_id)
+            horizon = ntz_literal(record.high - _dt.timedelta(days=RETENTION_DAYS))
+            settled = cleaning.finish_sales(chosen.filter(F.col("received_at") < horizon), at)
+            settled.write.mode("overwrite").parquet(f"{self.root}/silver/sales/closed={batch_id}")
+            self.log.start_base(batch_id, chosen.filter(F.col("received_at") >= horizon))
+            record = record._replace(base=batch_id, base_high=record.high)
+        self.log.record(record, at)
 
     def rows(self) -> DataFrame:
-        rows = self.silver.rows()
-        if rows is None:
+        """Silver sales as of the last recorded micro-batch."""
+        last = self.log.last()
+        if last is None:
             return self.spark.createDataFrame([], cleaning.SALES_SPEC_DDL)
-        return rows.select(*cleaning.SALES_COLUMNS)
+        rows = cleaning.finish_sales(self.log.chosen(last.base, last.batch))
+        bases = [r[0] for r in self.log.records().filter("base >= 0").select("base").distinct().collect()]
+        if bases:
+            closed = self.spark.read.parquet(*[f"{self.root}/silver/sales/closed={b}" for b in sorted(bases)])
+            rows = rows.unionByName(closed.select(*cleaning.SALES_COLUMNS))
+        return rows
 
 
 def start_streaming_silver(

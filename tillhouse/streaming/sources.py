@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.raw import raw_path
 from tillhouse.specs import RAW_TRANSACTIONS_DDL
 
-# Till files land next to each other as raw_transactions*.parquet.
-TILL_FILE_PATTERN = "raw_transactions*.parquet"
-
 
 def till_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
@@ -21,4 +19,4 @@ def till_stream(
     reader = spark.readStream.schema(RAW_TRANSACTIONS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{TILL_FILE_PATTERN}")
+    return reader.parquet(raw_path(folder, "raw_transactions"))
