@@ -62,7 +62,7 @@ def test_blocks_round_trip_and_notice_damage(vocabulary):
 def test_flat_scan_stitches_documents_over_blocks(spark, block_ids):
     docs, rows = documents(spark)
     folder = new_run_root(spark, "test-flat")
-    width = token_files.write_flat(docs.coalesce(1), folder)
+    width = token_files.write_flat(docs.repartition(1).sortWithinPartitions("doc_id"), folder)
     found = token_files.scan_flat(spark, folder, width, block_ids=block_ids).collect()
     order = sorted(found, key=lambda r: (r.file.rpartition("/")[2], r.document))
     assert [r.n_tokens for r in order] == [len(token_ids(t)) + 1 for _, t, _ in rows]
@@ -79,7 +79,7 @@ def test_flat_file_without_a_last_end(spark, tmp_path):
 
 
 def test_token_counts_of_a_folder(spark, small_folder):
-    counts = token_files.token_counts_job(spark, small_folder).toPandas().set_index("doc_id").n_tokens
-    docs = spark.read.parquet(os.path.join(small_folder, "documents.parquet")).select("doc_id", "text").collect()
+    counts = [r.n_tokens for r in token_files.token_counts_job(spark, small_folder).collect()]
+    docs = spark.read.parquet(os.path.join(small_folder, "documents.parquet")).select("text").collect()
     bounds, _ = text_encoder(default_vocabulary()).encode(pa.array([d.text for d in docs]))
-    assert {d.doc_id: n + 1 for d, n in zip(docs, np.diff(bounds), strict=True)} == counts.to_dict()
+    assert sorted(counts) == sorted((np.diff(bounds) + 1).tolist())

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import in_parts
 from tillhouse.llm.packing_plan import Configuration, plan_packing
 from tillhouse.llm.storage import written
 from tillhouse.llm.tokens import default_vocabulary, text_encoder
@@ -35,7 +36,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in in_parts(batches):
             bounds, ids = encoder.encode(batch.column("text"))
             wide = memoryview(ids.astype("<u4").tobytes())
             sizes = np.diff(bounds) + 1

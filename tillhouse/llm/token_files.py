@@ -4,11 +4,11 @@
 whole documents, compressed by ``token_codec``, and the doc_id and size of each, so
 every block can be read on its own.
 
-*Flat files* hold nothing but ids of two or four bytes, each document followed by an
-end id. They have no index: ``scan_flat`` finds the documents again by searching
-fixed-size blocks for the end id.
+They are written in ascending order of doc_id, over files and within them.
 
-Both are written in ascending order of doc_id, over files and within them.
+*Flat files* hold nothing but ids of two or four bytes, each document followed by an
+end id, in the order in which Spark reads the documents. They have no index:
+``scan_flat`` finds the documents again by searching fixed-size blocks for the end id.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import in_parts
 from tillhouse.llm.storage import written
 from tillhouse.llm.token_codec import decode_block, encode_block
 from tillhouse.llm.tokens import default_vocabulary, text_encoder
@@ -63,7 +64,7 @@ def write_coded(docs: DataFrame, folder: str, vocabulary: str | None = None, end
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             bounds, ids = _with_ends(*encoder.encode(batch.column("text")), end_id)
             first = 0
             while first < len(batch):
@@ -131,13 +132,13 @@ def write_flat(docs: DataFrame, folder: str, vocabulary: str | None = None, end_
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             bounds, ids = encoder.encode(batch.column("text"))
             edges = pa.py_buffer((bounds * ids.itemsize).astype(np.int64).tobytes())
             rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, edges, pa.py_buffer(ids.tobytes())])
             yield pa.record_batch([rows.cast(pa.binary())], ["ids"])
 
-    lines = _in_order(docs).mapInArrow(of, "ids binary").select(F.col("ids").cast("string"))
+    lines = docs.select("text").mapInArrow(of, "ids binary").select(F.col("ids").cast("string"))
     lines.write.option("lineSep", end_id.to_bytes(width.itemsize, "little").decode()).text(folder)
     return width
 
@@ -199,19 +200,6 @@ def scan_flat(spark: SparkSession, folder: str, width: np.dtype, end_id: int = F
     )
 
 
-def _ranked(table: DataFrame, keys: list[str], rank: str) -> DataFrame:
-    """Adds the place of each row in the order of ``keys``, counted in parts that are sorted apart."""
-    order = table.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    # Spark numbers rows by partition, and within it in the lower 33 bits.
-    placed = written(order.withColumn("at", F.monotonically_increasing_id()), "order")
-    part = F.shiftright("at", 33)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-    before = before.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    own = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    return placed.withColumn("part", part).join(before, "part").withColumn(rank, F.col("before") + own).drop("part", "at", "before")
-
-
 def coded_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the documents as coded token files and reads back where each document lies."""
     target = new_run_root(spark, "coded-tokens")
@@ -220,15 +208,7 @@ def coded_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id and n_tokens of every document, counted in flat token files.
-
-    The files know no doc_id: the n-th document in them is the one with the n-th doc_id.
-    """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Where every document lies in flat token files, and how many ids it has."""
     target = new_run_root(spark, "flat-tokens")
-    found = scan_flat(spark, target, write_flat(docs, target))
-    # Part files are numbered in their names, in the order of doc_id.
-    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
-    counted = _ranked(found.select(number.alias("number"), "document", "n_tokens"), ["number", "document"], "place")
-    ids = _ranked(docs.select("doc_id"), ["doc_id"], "place")
-    return ids.join(counted, "place").select("doc_id", "n_tokens")
+    width = write_flat(spark.read.parquet(f"{folder}/documents.parquet"), target)
+    return scan_flat(spark, target, width)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 # One run of Latin letters, then perhaps a run of marks: such a word is two
 # pieces for the vocabulary's model, without normalising it again.
