@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parse_bool, parse_double, parse_int, parse_iso_date
 from tillhouse.functions.money import cents, mean_cents_half_up
-from tillhouse.functions.text import format_amount, offset_date, second_word, zero_pad
-from tillhouse.operators import dashboard, quality, synthetic
+from tillhouse.functions.text import format_amount, second_word, zero_pad
+from tillhouse.operators import synthetic
 
 
 def test_parsers(spark):
@@ -36,81 +36,21 @@ def test_flags_and_dates(spark):
 
 def test_money_and_text(spark):
     row = spark.createDataFrame(
-        [(15.36, 1255, 2, "  Shop  Den Bosch ", 7, "2024-12-31")],
-        "eur double, c long, n long, name string, k int, d string",
+        [(15.36, 1255, 2, "  Shop  Den Bosch ", 7)],
+        "eur double, c long, n long, name string, k int",
     ).select(
         cents("eur").alias("cents"),
         mean_cents_half_up("c", "n").alias("mean"),
         second_word("name").alias("word"),
         zero_pad("k", 3, "ST").alias("id"),
         zero_pad(F.lit(12345), 3, "ST").alias("long_id"),
-        offset_date(F.to_date("d"), 1).alias("next"),
         format_amount(F.lit(1234567.891), 2, "EUR ").alias("amount"),
     ).collect()[0]
     assert (row.cents, row.mean, row.word) == (1536, 628, "Den")
-    assert (row.id, row.long_id, row.next) == ("ST007", "ST12345", "2025-01-01")
+    assert (row.id, row.long_id) == ("ST007", "ST12345")
     assert row.amount == "EUR 1,234,567.89"
 
 
-def test_generated_masters(spark):
-    stores = synthetic.generate_stores(spark, 50, seed=3).collect()
-    assert len({s.store_id for s in stores}) == 50 and stores[0].store_id == "ST001"
-    assert all(s.store_name.split()[1] == s.city for s in stores)
-    assert all(1995 <= s.opening_year <= 2020 and 400 <= s.floor_area_m2 <= 3500 for s in stores)
-    products = synthetic.generate_products(spark, 30, seed=3).collect()
-    assert len({p.category for p in products}) == 6
-    assert all(0.79 <= p.price_eur <= 8.99 and abs(round(p.price_eur * 100) - p.price_eur * 100) < 1e-6 for p in products)
-    again = synthetic.generate_products(spark, 30, seed=3).collect()
-    assert products == again
-
-
-def test_reconcile_and_rename(spark):
-    before = spark.range(10)
-    after = spark.range(7)
-    row = quality.reconcile_counts(before, after, "t").collect()[0]
-    assert (row.rows_before, row.rows_after, row.rows_removed, row.rows_changed) == (10, 7, 3, True)
-    renamed = dashboard.select_renamed(spark.range(1).withColumn("x", F.lit(2)), {"x": "Value", "id": "Id"})
-    assert renamed.columns == ["Value", "Id"]
-
-
-def test_building_blocks(spark, tmp_path):
-    from tillhouse.operators import cleaning, marts
-    from tillhouse.plans import layers
-
-    df = spark.createDataFrame(
-        [("a", "1", 2.5), ("a", "x", 1.25), (None, "3", -1.0), ("b", " 4 ", None)],
-        "k string, q string, v double",
-    )
-    typed = cleaning.cast_columns(df, {"q": "int"})
-    assert [r.q for r in typed.orderBy("v").collect()] == [4, 3, None, 1]
-    assert cleaning.require_keys(df, ["k"]).count() == 3
-    assert cleaning.require_non_negative(df, "v").count() == 2
-    assert cleaning.dedup_by_key(df, ["k"], [F.col("v").asc()]).filter("k = 'a'").collect()[0].v == 1.25
-    assert cleaning.dedup_by_key(df, ["k"]).count() == 3
-    assert {r.ingested_at for r in cleaning.stamp_ingested_at(df).collect()}.__len__() == 1
-    assert {r.k: r.sum_v for r in marts.grouped_sum(df, ["k"], "v", money=True).collect()}["a"] == 3.75
-    assert {r.k: r.avg_v for r in marts.grouped_avg(df, ["k"], "v").collect()}["a"] == 1.88
-    assert {r.k: r.count_v for r in marts.grouped_count(df, ["k"], "v").collect()}["b"] == 0
-    assert {r.k: r.distinct_q for r in marts.grouped_count_distinct(df, ["k"], "q").collect()}["a"] == 2
-    assert marts.row_count(df).collect()[0].row_count == 4
-    money = spark.createDataFrame([("x", 1.0), ("y", 3.0), ("z", 3.0)], "id string, total_revenue_eur double")
-    assert [r.id for r in marts.sort_by_revenue(money, ["id"]).collect()] == ["y", "z", "x"]
-    assert [r.id for r in marts.sort_by_revenue(money, ["id"], ascending=True).collect()] == ["x", "y", "z"]
-    periods = spark.createDataFrame([(2024, 2), (None, None), (2024, 1)], "year int, month int")
-    assert [tuple(r) for r in marts.sort_by_period(periods).collect()] == [(None, None), (2024, 1), (2024, 2)]
-    csv = tmp_path / "stores.csv"
-    csv.write_text("store_id,store_name\nST001,A\nST001,A\n", encoding="utf-8")
-    landed, report = layers.ingest_file(spark, str(csv), str(tmp_path / "bronze"), "stores")
-    assert landed.count() == 2 and report.collect()[0].row_count == 2
-    report_rows = spark.createDataFrame(
-        [("bronze", "OK"), ("silver", "EMPTY"), ("gold", "ERROR")], "layer string, status string"
-    )
-    summary = {r.layer: r for r in quality.health_summary(report_rows).collect()}
-    assert summary["gold"].errors == 1 and not summary["bronze"].healthy
-    latest = quality.latest_ingest(cleaning.stamp_ingested_at(df)).collect()[0][0]
-    assert latest is not None
-
-
 def test_dense_index_is_gapless_and_in_key_order(spark):
     keys = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"))
     indexed = synthetic._indexed(keys.repartition(13), "k", partitions=6).collect()

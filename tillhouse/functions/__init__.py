@@ -4,7 +4,6 @@ from tillhouse.functions.money import (
     cents,
     cents_to_eur,
     mean_cents_half_up,
-    money_sum_cents,
 )
 from tillhouse.functions.parse import (
     parse_bool,
@@ -16,7 +15,6 @@ from tillhouse.functions.time import hours_between, micros_between, ntz_literal,
 from tillhouse.functions.text import (
     format_amount,
     normalize_label,
-    offset_date,
     second_word,
     zero_pad,
 )
@@ -30,9 +28,7 @@ __all__ = [
     "ntz_literal",
     "wall_micros",
     "mean_cents_half_up",
-    "money_sum_cents",
     "normalize_label",
-    "offset_date",
     "parse_bool",
     "parse_double",
     "parse_int",

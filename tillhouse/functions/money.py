@@ -18,11 +18,6 @@ def cents(c: Column | str) -> Column:
     return F.round(c * F.lit(100)).cast("long")
 
 
-def money_sum_cents(c: Column | str) -> Column:
-    """Aggregate: exact sum in cents of a euro column."""
-    return F.sum(cents(c))
-
-
 def cents_to_eur(c: Column | str) -> Column:
     """Cents (long) back to euros (double); exact for whole cents."""
     c = F.col(c) if isinstance(c, str) else c
@@ -42,8 +37,3 @@ def mean_cents_half_up(total_cents: Column | str, n: Column | str) -> Column:
     rounded = F.call_function("div", twice + k, k.cast("long") * 2)
     sign = F.when(t < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
     return F.when(k > 0, sign * rounded)
-
-
-def eur_half_up(c: Column) -> Column:
-    """A decimal euro amount rounded half up to cents, as double."""
-    return F.round(c, 2).cast("double")

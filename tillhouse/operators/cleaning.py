@@ -339,38 +339,3 @@ def cleaning_losses(
         ~valid_revenue(),
     )
     return stores.unionByName(products).unionByName(sales)
-
-
-# ------------------------------------------------------ general building blocks
-
-PARSERS = {"int": parse_int, "double": parse_double, "boolean": parse_bool, "date": parse_iso_date}
-
-
-def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
-    """One row per key: the first under ``order_by``, or any row without an order."""
-    if order_by is None:
-        return df.dropDuplicates(keys)
-    return first_per_key(df, keys, order_by)
-
-
-def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drops rows where any key column is NULL."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.filter(cond)
-
-
-def require_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Keeps rows whose value is a number of at least zero (NULL goes, zero stays)."""
-    return df.filter(valid_revenue(column))
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Types text columns in place; unreadable values become NULL, rows stay."""
-    return df.withColumns({c: PARSERS[t](c) for c, t in types.items()})
-
-
-def stamp_ingested_at(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
-    """Adds one processing timestamp, the same on every row."""
-    return df.withColumn("ingested_at", ingest_stamp(at))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur, mean_cents_half_up
+from tillhouse.functions.text import format_amount
 
 
 def dashboard_kpis(by_store: DataFrame) -> DataFrame:
@@ -90,6 +91,48 @@ def store_revenue_bars(by_store: DataFrame) -> DataFrame:
     )
 
 
-def select_renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Picks columns in the mapping's order and gives them display names."""
-    return df.select(*[F.col(source).alias(name) for source, name in mapping.items()])
+KPI_LABELS = {
+    "total_revenue_eur": "Totale omzet",
+    "transaction_count": "Aantal transacties",
+    "store_count": "Aantal filialen",
+    "avg_transaction_eur": "Gem. transactiebedrag",
+}
+TOP10_LABELS = {
+    "product_name": "Product",
+    "category": "Categorie",
+    "price_eur": "Prijs (€)",
+    "total_revenue_eur": "Omzet (€)",
+    "units_sold": "Verkocht",
+}
+
+
+def dashboard_display_text(kpis: DataFrame, top: DataFrame) -> DataFrame:
+    """The headline figures and the top products as the dashboard shows them.
+
+    One row per figure: block, position, label, display_text. Amounts have a comma
+    between thousands; the total is in whole euros.
+    """
+    texts = {
+        "total_revenue_eur": format_amount("total_revenue_eur", 0, "€ "),
+        "transaction_count": format_amount("transaction_count", 0),
+        "store_count": F.col("store_count").cast("string"),
+        "avg_transaction_eur": format_amount("avg_transaction_eur", 2, "€ "),
+    }
+    headline = [
+        F.struct(F.lit(i).alias("position"), F.lit(KPI_LABELS[c]).alias("label"), text.alias("display_text"))
+        for i, (c, text) in enumerate(texts.items(), 1)
+    ]
+    texts = {
+        "product_name": F.col("product_name"),
+        "category": F.col("category"),
+        "price_eur": format_amount("price_eur"),
+        "total_revenue_eur": format_amount("total_revenue_eur"),
+        "units_sold": format_amount("units_sold", 0),
+    }
+    products = [
+        F.struct("position", F.lit(TOP10_LABELS[c]).alias("label"), text.alias("display_text"))
+        for c, text in texts.items()
+    ]
+    return kpis.select(F.lit("kpi").alias("block"), F.inline(F.array(*headline))).unionByName(
+        top.select(F.lit("top10").alias("block"), F.inline(F.array(*products)))
+    )

@@ -350,47 +350,3 @@ def store_basket_mix(sales: DataFrame) -> DataFrame:
         eur().alias("total_revenue_eur"),
         (F.col(COUNT) / store_total).alias("transaction_share"),
     )
-
-
-# ------------------------------------------------------ general building blocks
-
-
-def grouped_sum(df: DataFrame, keys: list[str], column: str, money: bool = False) -> DataFrame:
-    """Sum per group, NULLs skipped; money is summed exactly in cents."""
-    if money:
-        return df.groupBy(*keys).agg(cents_to_eur(F.sum(cents(column))).alias(f"sum_{column}"))
-    return df.groupBy(*keys).agg(F.sum(F.col(column).cast("long")).alias(f"sum_{column}"))
-
-
-def grouped_count(df: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Non-NULL values per group."""
-    return df.groupBy(*keys).agg(F.count(column).alias(f"count_{column}"))
-
-
-def grouped_avg(df: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Mean money amount per group, exact and rounded half up to cents."""
-    per = df.filter(F.col(column).isNotNull()).groupBy(*keys).agg(
-        F.sum(cents(column)).alias(CENTS), F.count(F.lit(1)).alias(COUNT)
-    )
-    return per.select(*keys, mean_eur().alias(f"avg_{column}"))
-
-
-def grouped_count_distinct(df: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Exact number of distinct non-NULL values per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(column).alias(f"distinct_{column}"))
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """Rows of a whole table, as a one-row frame."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def sort_by_revenue(df: DataFrame, tiebreak: list[str], ascending: bool = False) -> DataFrame:
-    """Sorted on total revenue (highest first by default), then the tie-break keys."""
-    first = F.asc("total_revenue_eur") if ascending else F.desc("total_revenue_eur")
-    return df.orderBy(first, *[F.asc_nulls_last(k) for k in tiebreak])
-
-
-def sort_by_period(df: DataFrame) -> DataFrame:
-    """Sorted on year then month, NULLs first."""
-    return df.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))

@@ -23,18 +23,6 @@ DISCOUNT_STEPS = ((0.5, 0.0), (4 / 6, 0.10), (5 / 6, 0.15), (1.0, 0.20))
 # Payment methods with cumulative probabilities: pin 3/5, cash and app 1/5.
 PAYMENT_STEPS = ((0.6, "pin"), (0.8, "cash"), (1.0, "app"))
 
-SYNTHETIC_COLUMNS = [
-    "transaction_id",
-    "order_date",
-    "store_id",
-    "product_id",
-    "quantity",
-    "unit_price_eur",
-    "discount_pct",
-    "revenue_eur",
-    "payment_method",
-]
-
 
 def uniform_draw(seed: int, field: str, row_id: Column) -> Column:
     """A reproducible draw in [0, 1) for ``row_id``, independent per field."""
@@ -147,62 +135,5 @@ def generate_sales(
 
 # Store formats, and product categories with five example items each, for
 # generated masters.
-GENERATED_FORMATS = ("Superstore", "Stadswinkel", "Buurtwinkel")
-GENERATED_CATEGORIES = (
-    "Zuivel",
-    "Brood & Gebak",
-    "Groente & Fruit",
-    "Vlees & Vis",
-    "Dranken",
-    "Snacks",
-)
-GENERATED_WEIGHTS = (100, 250, 500, 750, 1000)
-GENERATED_TOWNS = ("Delft", "Zwolle", "Breda", "Leiden", "Arnhem", "Assen", "Venlo", "Hoorn")
-GENERATED_DISTRICTS = ("Noord", "Oost", "Zuid", "West", "Centrum")
-
-
-def _pick(values, u: Column) -> Column:
-    """One of ``values``, chosen uniformly by the draw ``u`` in [0, 1)."""
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
-
-
-def generate_stores(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` stores: sequential ids, a name whose second word is the town,
-    a format, an opening year from 1995 to 2020 and 400 to 3500 m².
-    """
-    rid = F.col("id")
-    town = _pick(GENERATED_TOWNS, uniform_draw(seed, "town", rid))
-    name = F.concat_ws(" ", F.lit("Store"), town, _pick(GENERATED_DISTRICTS, uniform_draw(seed, "district", rid)))
-    return spark.range(1, n + 1).select(
-        zero_pad(rid, 3, "ST").alias("store_id"),
-        name.alias("store_name"),
-        town.alias("city"),
-        _pick(GENERATED_FORMATS, uniform_draw(seed, "format", rid)).alias("format"),
-        (F.lit(1995) + F.floor(uniform_draw(seed, "year", rid) * 26)).cast("int").alias(
-            "opening_year"
-        ),
-        (F.lit(400) + F.floor(uniform_draw(seed, "area", rid) * 3101)).cast("int").alias(
-            "floor_area_m2"
-        ),
-    )
 
 
-def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` products over six categories: price 0.79 to 8.99 in whole cents,
-    an even private-label flag and one of five pack weights.
-    """
-    rid = F.col("id")
-    category = F.element_at(
-        F.array(*[F.lit(c) for c in GENERATED_CATEGORIES]),
-        (F.pmod(rid - 1, F.lit(len(GENERATED_CATEGORIES))) + 1).cast("int"),
-    )
-    cents_price = F.lit(79) + F.floor(uniform_draw(seed, "price", rid) * (899 - 79 + 1))
-    return spark.range(1, n + 1).select(
-        zero_pad(rid, 4, "PR").alias("product_id"),
-        F.concat_ws(" ", category, F.lit("item"), rid.cast("string")).alias("product_name"),
-        category.alias("category"),
-        (cents_price / F.lit(100.0)).alias("price_eur"),
-        (uniform_draw(seed, "label", rid) < 0.5).alias("is_private_label"),
-        _pick(GENERATED_WEIGHTS, uniform_draw(seed, "weight", rid)).cast("int").alias("weight_gram"),
-    )

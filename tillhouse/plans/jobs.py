@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import analytics, audits, cleaning, dashboard, enrich, marts, quality
-from tillhouse.operators import channels, models, sketches, synthetic
+from tillhouse.operators import analytics, assortment, audits, cleaning, dashboard, enrich, marts, quality
+from tillhouse.operators import channels, history, models, sketches, synthetic
 from tillhouse.plans import catalog, export, incremental, layers
 from tillhouse.sources import app_orders, contracts
 from tillhouse.specs import SALES
@@ -232,6 +232,32 @@ def store_revenue_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.store_revenue_bars(_mart(spark, folder, "revenue_by_store"))
 
 
+def dashboard_display_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures and top ten products as display text."""
+    return dashboard.dashboard_display_text(
+        dashboard_kpis_job(spark, folder), top10_products_job(spark, folder)
+    )
+
+
+# ----------------------------------------------------------- assortment
+
+
+def product_uptake_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks until each store first sells a product that the chain has introduced."""
+    return assortment.product_uptake_by_store(CleanInputs(spark, folder).sales)
+
+
+def assortment_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products missing in a store that most stores of its format sell."""
+    return assortment.assortment_gaps(CleanInputs(spark, folder).enriched())
+
+
+def store_sales_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days without sales per store."""
+    inputs = CleanInputs(spark, folder)
+    return assortment.store_sales_gaps(inputs.sales, inputs.stores)
+
+
 # ------------------------------------------------------------ analytics
 
 
@@ -496,6 +522,29 @@ def incremental_sales_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_sales_upsert(spark, Landing(spark, folder), root)
 
 
+def sales_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every past state of silver sales with its period, and returns the table."""
+    history_rows = history.sales_version_history(Landing(spark, folder).transactions)
+    return _write_and_read(spark, history_rows, "history", "silver", "sales_history")
+
+
+def withdraw_landing_files_job(
+    spark: SparkSession, folder: str, withdrawn: DataFrame | None = None
+) -> DataFrame:
+    """Writes silver sales without faulty deliveries, and lists the sales that change.
+
+    ``withdrawn`` holds the file_ids; by default those of till files whose rows do not
+    match the declared count.
+    """
+    landing = Landing(spark, folder)
+    if withdrawn is None:
+        files = landing_file_reconciliation_job(spark, folder)
+        withdrawn = files.filter("entity = 'sales' AND status = 'mismatch'").select("file_id")
+    after = history.sales_without_files(landing.transactions, withdrawn)
+    after = _write_and_read(spark, after, "withdrawal", "silver", "sales")
+    return history.changed_sales(cleaning.clean_sales(landing.transactions), after)
+
+
 # ------------------------------------------------------------ streaming
 
 

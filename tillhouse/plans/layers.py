@@ -12,11 +12,12 @@ import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning, marts
 from tillhouse.session import run_timestamp, run_together
 from tillhouse.sources.files import overwrite_table, read_table, table_path
-from tillhouse.sources.raw import Landing
+from tillhouse.sources.raw import CsvLanding, Landing
 from tillhouse.specs import BRONZE_NAMES, GOLD_TABLES
 
 LANDED_SCHEMA = "table_name string, column_names array<string>, row_count bigint"
@@ -28,7 +29,7 @@ GOLD_SCHEMA = "mart_name string, row_count bigint"
 REFRESH_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
-def land_raw_to_bronze(spark: SparkSession, landing: Landing, root: str) -> DataFrame:
+def land_raw_to_bronze(spark: SparkSession, landing: Landing | CsvLanding, root: str) -> DataFrame:
     """Lands raw stores, products and till rows unchanged as bronze.
 
     No filtering, deduplication or typing: every input row, repeats and
@@ -127,7 +128,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, landing: Landing, root: str, at: _dt.datetime | None = None
+    spark: SparkSession, landing: Landing | CsvLanding, root: str, at: _dt.datetime | None = None
 ) -> DataFrame:
     """Landing to bronze, bronze to silver, silver to gold, in that order.
 
@@ -148,20 +149,22 @@ def gold_table_names() -> list[str]:
     return [t.name for t in GOLD_TABLES]
 
 
-INGEST_SCHEMA = "table_name string, column_names array<string>, row_count bigint"
+FILL_SCHEMA = "layer string, table_name string, row_count bigint, filled_values bigint"
 
 
-def ingest_file(
-    spark: SparkSession, source: str, destination: str, name: str, schema: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Lands one CSV file unchanged in bronze.
+def refresh_from_csv(spark: SparkSession, exports: str, root: str) -> DataFrame:
+    """Runs the whole refresh from a landing zone of CSV exports.
 
-    Returns the landed frame and a one-row report of its columns and the
-    rows written (counted during the write).
+    Reports the rows and the non-NULL values of each of the ten tables, as read back.
     """
-    from tillhouse.sources.files import read_csv
+    tables = full_refresh(spark, CsvLanding(spark, exports), root).collect()
 
-    df = read_csv(spark, source, schema)
-    rows = overwrite_table(df, destination)
-    report = spark.createDataFrame([(name, list(df.columns), rows)], INGEST_SCHEMA)
-    return df, report
+    def fill(layer: str, name: str) -> tuple[int, int]:
+        table = read_table(spark, table_path(root, layer, name))
+        counts = table.agg(F.count(F.lit(1)), *[F.count(c) for c in table.columns]).first()
+        return counts[0], sum(counts[1:])
+
+    found = run_together(
+        {(t.layer, t.table_name): (lambda t=t: fill(t.layer, t.table_name)) for t in tables}
+    )
+    return spark.createDataFrame([(*table, *counts) for table, counts in found.items()], FILL_SCHEMA)

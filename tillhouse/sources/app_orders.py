@@ -15,21 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parse import parse_iso_date
 
-PARSED_COLUMNS = [
-    "file_id",
-    "line_no",
-    "transaction_id",
-    "order_date",
-    "store_id",
-    "product_id",
-    "quantity",
-    "unit_price_eur",
-    "discount_pct",
-    "revenue_eur",
-    "payment_method",
-    "device_os",
-    "app_version",
-]
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1

@@ -8,10 +8,6 @@ from pyspark.sql.types import StructType
 CHECK_SCHEMA = "column_name string, expected_type string, actual_type string, status string"
 
 
-class SchemaMismatch(ValueError):
-    """Raised when a frame does not fit the contract of the table it targets."""
-
-
 def schema_report(spark: SparkSession, df: DataFrame, contract: StructType) -> DataFrame:
     """One row per column of the contract or the frame, with its status.
 
@@ -35,15 +31,6 @@ def schema_report(spark: SparkSession, df: DataFrame, contract: StructType) -> D
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
-def enforce_schema(spark: SparkSession, df: DataFrame, contract: StructType) -> DataFrame:
-    """Returns ``df`` in contract column order, or raises on any mismatch."""
-    bad = [r for r in schema_report(spark, df, contract).collect() if r.status != "ok"]
-    if bad:
-        detail = ", ".join(f"{r.column_name}: {r.status}" for r in bad)
-        raise SchemaMismatch(f"frame does not fit the table contract ({detail})")
-    return df.select(*[f.name for f in contract.fields])
-
-
 def write_checked(
     spark: SparkSession, df: DataFrame, contract: StructType, path: str, fmt: str = "parquet"
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillhouse.session import new_run_root
 
 TABLE_FORMAT = "parquet"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -60,6 +61,8 @@ def read_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)  # text may hold line breaks
+        .option("nullValue", "\0")  # stands for an unquoted empty field; "" is empty text
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -85,18 +88,9 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(obs.get["rows"])
-
-
-def read_json(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
-) -> DataFrame:
-    """JSON lines, one object per line."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)

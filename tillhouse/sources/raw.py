@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import read_csv
+from tillhouse.specs import RAW_PRODUCTS_DDL, RAW_STORES_DDL, RAW_TRANSACTIONS_DDL
+
 RAW_TABLES = (
     "raw_stores",
     "raw_products",
@@ -36,6 +39,20 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(raw_path(folder, name))
 
 
+class CsvLanding:
+    """The stores, products and till rows of a landing zone of CSV exports.
+
+    The exports lie in the folders ``stores``, ``products`` and ``sales``, each in any
+    number of files with a header line.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        folder = folder.rstrip("/")
+        self.stores = read_csv(spark, f"{folder}/stores", RAW_STORES_DDL)
+        self.products = read_csv(spark, f"{folder}/products", RAW_PRODUCTS_DDL)
+        self.transactions = read_csv(spark, f"{folder}/sales", RAW_TRANSACTIONS_DDL)
+
+
 class Landing:
     """Lazy access to the raw tables of one landing folder."""
 
