@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import in_parts
+
 #: Family of each language by its code; any other is a family of its own.
 FAMILIES = {
     "germanic": "en de nl af sv da no nb nn is",
@@ -34,7 +36,7 @@ UNKNOWN = "und"
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 #: The classifier learns from at most so many documents of each language.
-SAMPLE = 500
+SAMPLE = 300
 
 
 def family_of(language: str) -> str:
@@ -102,20 +104,25 @@ def fit_machine(rows: np.ndarray, is_yes: np.ndarray, rounds: int = 500, cost: f
 
     Both classes have the same total weight.
     """
-    x = np.hstack([rows, np.ones((len(rows), 1))])
-    y = np.where(is_yes, 1.0, -1.0)
+    y = np.where(is_yes, 1.0, -1.0).astype(np.float32)
     share = np.where(is_yes, 0.5 / max(is_yes.sum(), 1), 0.5 / max((~is_yes).sum(), 1)) * cost
-    v = np.ones(x.shape[1])
+    share = share.astype(np.float32)
+
+    def back(v: np.ndarray) -> np.ndarray:
+        """The rows and a constant 1, transposed, times ``v``."""
+        return np.append(v @ rows, v.sum())
+
+    v = np.ones(rows.shape[1] + 1, np.float32)
     for _ in range(20):
-        v = x.T @ (share * (x @ v))
+        v = back(share * (rows @ v[:-1] + v[-1]))
         v /= np.linalg.norm(v) or 1.0
-    step = 1 / (1 + 2 * np.linalg.norm(x.T @ (share * (x @ v))))
-    w = ahead = np.zeros(x.shape[1])
+    step = 1 / (1 + 2 * np.linalg.norm(back(share * (rows @ v[:-1] + v[-1]))))
+    w = ahead = np.zeros_like(v)
     for i in range(rounds):
-        short = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (ahead - 2 * x.T @ (share * y * short))
+        short = np.maximum(0, 1 - y * (rows @ ahead[:-1] + ahead[-1]))
+        new = ahead - step * (ahead - 2 * back(share * y * short))
         ahead, w = new + i / (i + 3) * (new - w), new
-    return w[:-1], float(w[-1])
+    return w[:-1].astype(float), float(w[-1])
 
 
 @dataclass
@@ -196,19 +203,20 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     lang = np.array(table["lang"].to_pylist(), object)
     x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(lang), -1) if len(lang) else np.zeros((0, FEATURES))
     lettered = x.sum(axis=1) > 0
-    lang, x = lang[lettered], x[lettered].astype(np.float64)
+    lang, x = lang[lettered], x[lettered]
     families: dict[str, list[str]] = {}
     for name in sorted(set(lang)):
         families.setdefault(family_of(name), []).append(name)
     # Rare sequences count as much as common ones: each is measured by its own spread.
     scale = 1 / (x.std(axis=0) + 1e-3) / np.sqrt(FEATURES) if len(x) else np.ones(FEATURES)
+    x *= scale.astype(np.float32)
     family = np.array([family_of(name) for name in lang], object)
     pairs = [(family, pair) for pair in combinations(sorted(families), 2)]
     pairs += [(lang, pair) for languages in families.values() for pair in combinations(languages, 2)]
     machines = []
     for labels, (yes, no) in pairs:
         of = (labels == yes) | (labels == no)
-        weights, bias = fit_machine(x[of] * scale, labels[of] == yes)
+        weights, bias = fit_machine(x if of.all() else x[of], labels[of] == yes)
         machines.append(Machine(yes, no, weights * scale, bias))
     return LanguageModel(families, machines)
 
@@ -220,7 +228,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found, score = model.predict(batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.string()), score], ["doc_id", "lang_pred", "score"])
 
@@ -236,8 +244,13 @@ def held_out() -> Column:
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language: those with a letter, in effect."""
     model = train(docs.where(~held_out()))
-    found = predict(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            found, _ = model.predict(batch.column("text"))
+            yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:
