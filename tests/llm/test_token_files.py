@@ -78,6 +78,13 @@ def test_flat_file_without_a_last_end(spark, tmp_path):
     assert sorted((r.document, r.start, r.n_tokens) for r in found.collect()) == [(0, 0, 2), (1, 2, 1), (2, 3, 2)]
 
 
+def test_token_counts_name_their_documents(spark):
+    docs, rows = documents(spark)
+    found = token_files.token_counts(docs.repartition(3), new_run_root(spark, "test-flat")).collect()
+    assert sorted(map(tuple, found)) == [(doc_id, len(token_ids(t)) + 1) for doc_id, t, _ in rows]
+    assert token_files.token_counts(docs.limit(0), new_run_root(spark, "test-flat")).count() == 0
+
+
 def test_token_counts_of_a_folder(spark, small_folder):
     counts = [r.n_tokens for r in token_files.token_counts_job(spark, small_folder).collect()]
     docs = spark.read.parquet(os.path.join(small_folder, "documents.parquet")).select("text").collect()

@@ -9,6 +9,7 @@ They are written in ascending order of doc_id, over files and within them.
 *Flat files* hold nothing but ids of two or four bytes, each document followed by an
 end id, in the order in which Spark reads the documents. They have no index:
 ``scan_flat`` finds the documents again by searching fixed-size blocks for the end id.
+A narrow table beside them tells which document lies where.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,7 @@ FLAT_END_ID = 124
 BLOCK_IDS = 1 << 21
 #: Flat files are searched in blocks of so many ids.
 SCAN_IDS = 1 << 22
+PLACES = "part long, document long, doc_id long"
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
@@ -121,34 +125,50 @@ def read_coded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_flat(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = FLAT_END_ID) -> np.dtype:
-    """Writes every document's ids and then ``end_id`` (below 128) as flat files. Returns the type of an id.
+    """Writes every document's ids and then ``end_id`` as flat files. Returns the type of an id.
 
-    Spark's text writer puts the end id after documents as if it were a line break.
+    Each task streams its documents into one file, named by the task's attempt, and returns
+    their ids. Spark commits these as the table that ``flat_places`` reads, so files of
+    attempts that failed or ran twice have no rows there.
     """
     vocabulary = vocabulary or default_vocabulary()
     width = text_encoder(vocabulary).dtype
-    if not 0 <= end_id < 128:
-        raise ValueError("the end id is written as a character below 128")
+    spark = docs.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    target = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
-        for batch in in_parts(batches):
-            bounds, ids = encoder.encode(batch.column("text"))
-            edges = pa.py_buffer((bounds * ids.itemsize).astype(np.int64).tobytes())
-            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, edges, pa.py_buffer(ids.tobytes())])
-            yield pa.record_batch([rows.cast(pa.binary())], ["ids"])
+        encoder, part, written_before = text_encoder(vocabulary), TaskContext.get().taskAttemptId(), 0
+        with ExitStack() as opened:
+            file = None
+            for batch in in_parts(batches):
+                if file is None:
+                    store, name = _located(target)
+                    store.create_dir(name)
+                    file = opened.enter_context(store.open_output_stream(f"{name}/{part}.ids"))
+                file.write(_with_ends(*encoder.encode(batch.column("text")), end_id)[1])
+                documents = np.arange(written_before, written_before + len(batch))
+                written_before += len(batch)
+                yield pa.record_batch(
+                    [pa.array(np.full(len(batch), part)), pa.array(documents), batch.column("doc_id")],
+                    ["part", "document", "doc_id"],
+                )
 
-    lines = docs.select("text").mapInArrow(of, "ids binary").select(F.col("ids").cast("string"))
-    lines.write.option("lineSep", end_id.to_bytes(width.itemsize, "little").decode()).text(folder)
+    places = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, PLACES)
+    places.write.parquet(f"{folder}/_places")
     return width
 
 
-def _opened(path: str) -> pa.NativeFile:
-    """A file of any store that Arrow knows, by the path that Spark gives it."""
+def flat_places(spark: SparkSession, folder: str) -> DataFrame:
+    """part (the number in a flat file's name), document (0, 1, ... in that file) and doc_id."""
+    return spark.read.schema(PLACES).parquet(f"{folder}/_places")
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark gives it, of any that Arrow knows, and the name there."""
     if path.startswith("file:"):
-        return fs.LocalFileSystem().open_input_file(re.sub("^file:/+", "/", path))
-    store, name = fs.FileSystem.from_uri(path)
-    return store.open_input_file(name)
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(path)
 
 
 def scan_flat(spark: SparkSession, folder: str, width: np.dtype, end_id: int = FLAT_END_ID, block_ids: int = SCAN_IDS) -> DataFrame:
@@ -169,7 +189,8 @@ def scan_flat(spark: SparkSession, folder: str, width: np.dtype, end_id: int = F
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                with _opened(row["file"]) as file:
+                store, name = _located(row["file"])
+                with store.open_input_file(name) as file:
                     ids = np.frombuffer(file.read_at(each, row["block"] * each), width)
                 ends = np.flatnonzero(ids == end_id) + row["block"] * block_ids + 1
                 if (row["block"] + 1) * each >= row["length"] and (not len(ends) or ids[-1] != end_id):
@@ -207,8 +228,15 @@ def coded_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_coded(spark, target)
 
 
+def token_counts(docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id and n_tokens (with the end id) of every document, counted in flat files written to ``folder``."""
+    spark = docs.sparkSession
+    found = scan_flat(spark, folder, write_flat(docs, folder))
+    part = F.regexp_extract("file", r"(\d+)\.ids$", 1).cast("long")
+    counted = found.select(part.alias("part"), "document", "n_tokens")
+    return flat_places(spark, folder).join(counted, ["part", "document"]).select("doc_id", "n_tokens")
+
+
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document lies in flat token files, and how many ids it has."""
-    target = new_run_root(spark, "flat-tokens")
-    width = write_flat(spark.read.parquet(f"{folder}/documents.parquet"), target)
-    return scan_flat(spark, target, width)
+    """How many ids every document has in flat token files."""
+    return token_counts(spark.read.parquet(f"{folder}/documents.parquet"), new_run_root(spark, "flat-tokens"))
