@@ -60,6 +60,13 @@ def test_plan_holds_the_histogram_near_the_lower_bound():
     assert plan_packing({}, 100) == []
 
 
+def test_few_frequent_lengths_find_their_partners():
+    # 600 sequences of 1044 + 512 + 389 and 40 of 5 x 389.
+    assert sum(c.uses for c in plan_packing({389: 800, 512: 600, 1044: 600}, 2048)) == 640
+    # 1000 sequences of 60 + 2 x 20 and 500 of 2 x 45.
+    assert sum(c.uses for c in plan_packing({20: 2000, 45: 1000, 60: 1000}, 100)) == 1500
+
+
 def test_knapsack_matches_trying_all():
     lengths, prices = np.array([3, 5, 7]), np.array([0.3, 0.55, 0.7])
     best, _ = knapsack(lengths, prices, 17)
