@@ -22,6 +22,13 @@ def test_only_the_article_stays():
     assert main_text(PAGE) == "\n\n".join(expected)
 
 
+def test_a_large_section_does_not_replace_the_article():
+    intro, part = (SENTENCE * 2).strip(), (SENTENCE * 4).strip()
+    section = "<section>" + f"<p>{part}</p>" * 9 + "</section>"
+    page = f"<body><div><h1>Title</h1><p>{intro}</p>{section}<p>{intro}</p></div></body>"
+    assert main_text(page) == "\n\n".join(["Title", intro, *[part] * 9, intro])
+
+
 def test_scores_prefer_text_to_links():
     page = "<div><p>Text, with marks. And more of it, too.</p><ul><li><a>Some words here to click on</a></li></ul></div>"
     scores = path_scores(blocks(page))

@@ -4,7 +4,7 @@ A page is a list of text blocks, each under the path of tags from the root. Main
 text has much text and punctuation per block of its path, and few links; menus and
 notices have little. The ratios of each path are smoothed over its neighbours on the
 page, fused into one score and held against a threshold. The element that contains
-the chosen blocks is the article, and all its blocks belong to the text, short
+all chosen blocks is the article, and all its blocks belong to the text, short
 headings and paragraphs too.
 
 Elements that say what they are (``nav``, ``footer``, class ``cookie-notice``, ...)
@@ -44,6 +44,7 @@ BESIDE_NAMES = set(
     "related recommended comment comments reply replies disqus respond form copyright contentinfo complementary".split()
 )
 WHOLE = {"html", "body", "main", "article"}
+HEADING = set("h1 h2 h3 h4 h5 h6".split())
 #: A path is content if its score is at least this part of the best path's.
 THRESHOLD = 0.2
 
@@ -164,16 +165,17 @@ def main_text(html: str | None) -> str:
     chosen = [b for b in page if scores[b.path] >= least]
     if not chosen:
         return ""
-    # The innermost element that holds nearly all of the chosen text.
-    total, root = sum(len(b.text) for b in chosen), None
-    held: dict[int, int] = {}
-    for block in chosen:
-        for element in block.elements[:-1]:
-            held[element] = held.get(element, 0) + len(block.text)
-    for element in sorted(held):
-        if held[element] >= 0.8 * total:
-            root = element
-    return "\n\n".join(b.text for b in page if root is None or root in b.elements)
+    # The innermost element that holds all chosen blocks adds its short ones. If that is the
+    # whole page, only those between chosen blocks and headings right before them are added.
+    shared = set(chosen[0].elements[:-1]).intersection(*(b.elements for b in chosen))
+    root = max(shared, default=None)
+    at = [i for i, b in enumerate(page) if scores[b.path] >= least]
+    first, last = at[0], at[-1]
+    if root is not None and chosen[0].path[chosen[0].elements.index(root)] not in ("html", "body"):
+        return "\n\n".join(b.text for b in page if root in b.elements)
+    while first and HEADING & set(page[first - 1].path):
+        first -= 1
+    return "\n\n".join(b.text for b in page[first : last + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
