@@ -29,6 +29,14 @@ def test_a_large_section_does_not_replace_the_article():
     assert main_text(page) == "\n\n".join(["Title", intro, *[part] * 9, intro])
 
 
+def test_names_do_not_remove_the_article_or_its_headline():
+    text = (SENTENCE * 4).strip()
+    article = f'<article><header class="entry-header"><h1>Title</h1></header><p>{text}</p></article>'
+    side = '<div class="sidebar"><p>Other stories, and more of them.</p></div>'
+    for name in ("content has-sidebar", "widget"):
+        assert main_text(f'<body><div class="{name}">{article}{side}</div></body>') == f"Title\n\n{text}"
+
+
 def test_scores_prefer_text_to_links():
     page = "<div><p>Text, with marks. And more of it, too.</p><ul><li><a>Some words here to click on</a></li></ul></div>"
     scores = path_scores(blocks(page))

@@ -8,7 +8,7 @@ all chosen blocks is the article, and all its blocks belong to the text, short
 headings and paragraphs too.
 
 Elements that say what they are (``nav``, ``footer``, class ``cookie-notice``, ...)
-are left out beforehand.
+are left out beforehand, unless only a name says so and they hold most of the text.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ BESIDE_NAMES = set(
 )
 WHOLE = {"html", "body", "main", "article"}
 HEADING = set("h1 h2 h3 h4 h5 h6".split())
+#: "has-sidebar" tells of another element, and "entry-header" is a part of the article.
+OTHERS = re.compile(r"\b(?:has|have|no|with|without)[-_]\S*|\b(?:entry|post|article|story|content)[-_]*(?:header|masthead|banner)\b", re.I)
+#: Elements known by tag or hidden are left out; those known by name only if they are a lesser part of the text.
+SURE, NAMED = 2, 1
 #: A path is content if its score is at least this part of the best path's.
 THRESHOLD = 0.2
 
@@ -58,29 +62,46 @@ class Block(NamedTuple):
     linked: int
 
 
-def _is_beside(tag: str, attributes: str, inside: list[str]) -> bool:
+def _beside(tag: str, attributes: str, inside: list[str]) -> int:
+    """SURE or NAMED if the element is not of the article as far as its tag and attributes tell, else 0."""
     if tag in BESIDE_TEXT or (tag == "header" and "article" not in inside and "main" not in inside):
-        return True
+        return SURE
     if tag in WHOLE or not attributes.strip():
-        return False
+        return 0
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", "")):
-        return True
+        return SURE
     names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    return any(n.lower() in BESIDE_NAMES for n in NAME.findall(names))
+    return NAMED * any(n.lower() in BESIDE_NAMES for n in NAME.findall(OTHERS.sub(" ", names)))
+
+
+def _without_named(found: list[Block], named: set[int]) -> list[Block]:
+    """Leaves out the ``named`` elements, but none with over half of the text (that of articles, if there are any)."""
+    if not named:
+        return found
+    counted = [b for b in found if "article" in b.path or "main" in b.path] or found
+    held: dict[int, int] = {}
+    for block in counted:
+        for element in named.intersection(block.elements):
+            held[element] = held.get(element, 0) + len(block.text)
+    half = sum(len(b.text) for b in counted) / 2
+    dropped = {element for element in named if held.get(element, 0) <= half}
+    return [b for b in found if dropped.isdisjoint(b.elements)]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text outside elements that are known not to be the article."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is beside the text
+    stack: list[tuple[str, int, int]] = []  # tag, number of the element, whether it is beside the text
+    named: set[int] = set()
     parts: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        if text and not any(beside for _, _, beside in stack):
+        if text and not any(beside == SURE for _, _, beside in stack):
+            named.update(n for _, n, beside in stack if beside)
             found.append(Block(tuple(t for t, _, _ in stack), tuple(n for _, n, _ in stack), text, linked))
         parts.clear()
         linked = 0
@@ -107,9 +128,9 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         elif tag in INLINE:
-            if not ending and stack and tag not in VOID and _is_beside(tag, attributes, [t for t, _, _ in stack]):
+            if not ending and stack and tag not in VOID and (beside := _beside(tag, attributes, [t for t, _, _ in stack])):
                 close_block()
-                stack.append((tag, number := number + 1, True))
+                stack.append((tag, number := number + 1, beside))
             elif ending and stack and stack[-1][0] == tag:
                 close_block()
                 stack.pop()
@@ -123,11 +144,11 @@ def blocks(html: str) -> list[Block]:
                 if tag in CLOSED_BY:
                     lists = [i for i, s in enumerate(stack) if s[0] in ("ul", "ol", "dl", "table")]
                     leave(CLOSED_BY[tag], lists[-1] if lists else 0)
-                beside = _is_beside(tag, attributes, [t for t, _, _ in stack])
+                beside = _beside(tag, attributes, [t for t, _, _ in stack])
                 stack.append((tag, number := number + 1, beside))
     parts.append(html[at:])
     close_block()
-    return found
+    return _without_named(found, named)
 
 
 def path_scores(page: list[Block]) -> dict[tuple[str, ...], float]:
