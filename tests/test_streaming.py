@@ -120,6 +120,21 @@ def test_bronze_and_arrival_monitor_over_many_micro_batches(spark, small_folder)
     assert_same_rows(spark.read.parquet(report), small_folder, streaming_sql.STREAM_LATE_ARRIVALS_SQL)
 
 
+def test_sales_without_arrival_time_outlive_a_new_base(spark):
+    from tillhouse.session import new_run_root
+    from tillhouse.specs import RAW_TRANSACTIONS_DDL
+    from tillhouse.streaming import silver
+
+    target = silver.StreamingSilverSales(spark, new_run_root(spark, "test-no-arrival"))
+    # Made-up till rows for the test; TX0a has no arrival time.
+    for n, day in enumerate(("2024-03-02", "2024-03-12", "2024-03-22")):
+        rows = [(f"TX{n}{i}", "2024-03-01", "ST001", "PR0001", "2", "1.50", "0", "3.00", "pin", n, None) for i in "ab"]
+        arrival = F.when(F.col("transaction_id") != "TX0a", F.lit(f"{day} 01:00:00").cast("timestamp_ntz"))
+        target.process(spark.createDataFrame(rows, RAW_TRANSACTIONS_DDL).withColumn("received_at", arrival), n)
+    assert target.log.last().base == 2
+    assert sorted(r.transaction_id for r in target.rows().collect()) == ["TX0a", "TX0b", "TX1a", "TX1b", "TX2a", "TX2b"]
+
+
 def test_invalid_newer_version_removes_a_transaction(spark):
     """A later micro-batch holding only an invalid newer version deletes the sale."""
     import tempfile

@@ -63,7 +63,9 @@ class StreamingSilverSales:
             horizon = ntz_literal(record.high - _dt.timedelta(days=RETENTION_DAYS))
             settled = cleaning.finish_sales(chosen.filter(F.col("received_at") < horizon), at)
             settled.write.mode("overwrite").parquet(f"{self.root}/silver/sales/closed={batch_id}")
-            self.log.start_base(batch_id, chosen.filter(F.col("received_at") >= horizon))
+            # Sales without an arrival time stay open, as any other version replaces them.
+            still_open = F.col("received_at").isNull() | (F.col("received_at") >= horizon)
+            self.log.start_base(batch_id, chosen.filter(still_open))
             record = record._replace(base=batch_id, base_high=record.high)
         self.log.record(record, at)
 
