@@ -65,3 +65,11 @@ def test_empty_table_and_filter(spark):
     kept = exact_dedup.without_exact_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "n_chars", "keep_id"]
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
+def test_rows_without_a_doc_id_stay(spark):
+    rows = [(1, "one text here"), (None, "one text here"), (None, "quite another text"), (None, "quite another text"), (None, None)]
+    kept = exact_dedup.without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == [
+        "(1, 'one text here')", "(None, 'quite another text')", "(None, None)"
+    ]

@@ -95,3 +95,11 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.component for r in found}
     assert got == {i: 0 for i in range(201)} | {900: 900, 901: 900}
     assert len(found) == len(got)
+
+
+def test_rows_without_a_doc_id_stay(spark):
+    rows = [(1, "one text here"), (None, "one text here"), (None, "quite another text"), (None, "quite another text"), (None, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == [
+        "(1, 'one text here')", "(None, 'quite another text')", "(None, None)"
+    ]

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.ids import rows_of, with_known_ids
 from tillhouse.llm.storage import written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -95,9 +96,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is no copy of a row that stays."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose text is no copy of a row that stays.
+
+    Rows without a doc_id are compared like any other; of equally long copies, one with
+    a doc_id stays.
+    """
+    kept = exact_duplicates(with_known_ids(docs)).where("kept").select("doc_id")
+    return rows_of(docs, written(kept, "exact-kept"))
 
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.ids import rows_of, with_known_ids
 from tillhouse.llm.storage import written
 
 BITS = 64
@@ -238,9 +239,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their component."""
-    firsts = near_duplicates(docs, shingle, distance).select(F.col("component_id").alias("doc_id"))
-    return docs.join(firsts.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that have the smallest doc_id of their component.
+
+    A row without a doc_id stays if no row of its component has one: one per component.
+    """
+    found = near_duplicates(with_known_ids(docs), shingle, distance)
+    firsts = found.select(F.col("component_id").alias("doc_id")).distinct()
+    return rows_of(docs, written(firsts, "near-kept"))
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
