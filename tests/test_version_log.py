@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.plans import incremental
@@ -51,3 +54,20 @@ def test_a_batch_writes_only_its_own_rows(spark, small_folder):
     last = log.last()
     sizes = [spark.read.parquet(f"{log.path}/batch={i}").count() for i in range(last.batch + 1)]
     assert sum(sizes) == landing.transactions.filter("transaction_id is not null").count()
+
+
+def test_files_that_land_after_their_day_was_loaded(spark, small_folder):
+    whole = Landing(spark, small_folder)
+    # Made up for the test: every other file lands late, and some unlisted rows have no arrival time.
+    rows = whole.transactions
+    lost = rows.limit(3).withColumns(
+        {"transaction_id": F.concat(F.lit("LATE"), "transaction_id"), "file_id": F.lit(-5).cast(rows.schema["file_id"].dataType),
+         "received_at": F.lit(None).cast("timestamp_ntz")}
+    )
+    everything = rows.unionByName(lost)
+    first = SimpleNamespace(transactions=rows.filter(F.xxhash64("file_id") % 2 == 0), landing_files=whole.landing_files)
+    second = SimpleNamespace(transactions=everything, landing_files=whole.landing_files)
+    root = new_run_root(spark, "test-late-files")
+    incremental.incremental_sales_upsert(spark, first, root, days_per_batch=400)
+    final = incremental.incremental_sales_upsert(spark, second, root, days_per_batch=400)
+    assert _same(final, cleaning.clean_sales(everything))

@@ -1,8 +1,8 @@
 """Incremental load of till files into silver sales, in batches of landing days.
 
 A file belongs to the day on which it landed; files that the manifest does not list
-belong to the day on which their rows were received. A batch is a run of days whose
-rows are typed and written once, whatever has been loaded before. Silver sales are
+belong to the day on which their first row was received. A batch is a run of days whose
+new files are typed and written once, whatever has been loaded before. Silver sales are
 the versions that count among all recorded batches, so any batch split and any number
 of stops give the same rows.
 """
@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.plans.version_log import Record, VersionLog
-from tillhouse.session import run_timestamp
+from tillhouse.session import run_timestamp, shared_folder
 from tillhouse.sources.raw import Landing
 
 DAY = "landing_day"
 
 
-def with_landing_day(landing: Landing, entity: str = "sales") -> DataFrame:
-    """The till rows with the day on which their file landed."""
-    listed = landing.landing_files.filter(F.col("entity") == entity).select(
-        "file_id", F.to_date("landed_at").alias("_landed")
+def files_by_day(landing: Landing, entity: str = "sales") -> DataFrame:
+    """file_id and landing day of every file with till rows; rows without a file_id count as one file."""
+    listed = landing.landing_files.filter(F.col("entity") == entity).groupBy("file_id").agg(
+        F.min(F.to_date("landed_at")).alias("_landed")
     )
-    rows = landing.transactions.join(listed, "file_id", "left")
-    return rows.withColumn(DAY, F.coalesce("_landed", F.to_date("received_at"))).drop("_landed")
+    files = landing.transactions.groupBy("file_id").agg(F.min(F.to_date("received_at")).alias("_received"))
+    return files.join(listed, "file_id", "left").select("file_id", F.coalesce("_landed", "_received").alias(DAY))
 
 
 def sales_versions(spark: SparkSession, root: str) -> VersionLog:
@@ -43,36 +43,45 @@ def incremental_sales_upsert(
     days_per_batch: int = 31,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Loads the landing days that are not loaded yet, and returns silver sales.
+    """Loads the files that are not loaded yet, and returns silver sales.
 
     ``max_batches`` stops the run early (as a stop would); calling again with the
-    same ``root`` resumes after the last recorded batch. Files land in order: none
-    arrives for a day that is loaded already.
+    same ``root`` resumes after the last recorded batch. Files may land in any order.
+    Rows without a file_id can't be told from later ones, so each run loads them anew.
     """
     log = sales_versions(spark, root)
-    rows = with_landing_day(landing)
     last = log.last()
-    if last is not None and last.closed_through is not None:
-        rows = rows.filter(F.col(DAY) > F.lit(last.closed_through))
-    # One row per calendar day with files.
-    days = [r[0] for r in rows.select(DAY).distinct().orderBy(DAY).collect() if r[0] is not None]
     batch = -1 if last is None else last.batch
-    for start in range(0, len(days), days_per_batch)[:max_batches]:
+    files = files_by_day(landing)
+    loaded = log.loaded_files(batch)
+    if loaded is not None:
+        files = files.join(loaded, "file_id", "left_anti")
+    shared_folder(spark)
+    files = files.checkpoint()
+    # One row per calendar day with files; those without a day are a batch of their own.
+    days = [r[0] for r in files.select(DAY).distinct().orderBy(DAY).collect()]
+    known = [d for d in days if d is not None]
+    spans = [F.col(DAY).between(*map(F.lit, (s[0], s[-1]))) for s in _runs(known, days_per_batch)]
+    spans += [F.col(DAY).isNull()] * (None in days)
+    for span in spans[:max_batches]:
         batch += 1
-        span = days[start : start + days_per_batch]
         at = run_timestamp()
-        load_days(log, rows, batch, span[0], span[-1], at)
-        log.record(Record(batch, closed_through=span[-1]), at)
+        load_files(log, landing.transactions, files.filter(span).select("file_id"), batch, at)
+        log.record(Record(batch), at)
     return silver_sales(log)
 
 
-def load_days(
-    log: VersionLog, rows: DataFrame, batch: int, first: _dt.date, last: _dt.date, at: _dt.datetime
-) -> None:
-    """Writes the typed versions of the files that landed from ``first`` to ``last``."""
-    typed = cleaning.type_sales(rows.filter(F.col(DAY).between(F.lit(first), F.lit(last))))
+def _runs(days: list[_dt.date], size: int) -> list[list[_dt.date]]:
+    return [days[i : i + size] for i in range(0, len(days), size)]
+
+
+def load_files(log: VersionLog, rows: DataFrame, files: DataFrame, batch: int, at: _dt.datetime) -> None:
+    """Writes the typed versions of the files' rows, and which files they are."""
+    chosen = files.withColumnRenamed("file_id", "_file")
+    typed = cleaning.type_sales(rows.join(chosen, F.col("file_id").eqNullSafe(F.col("_file")), "left_semi"))
     keyed = typed.filter(F.col("transaction_id").isNotNull())
     log.write(batch, keyed.withColumn("ingested_at", cleaning.ingest_stamp(at)))
+    log.write_files(batch, files)
 
 
 def silver_sales(log: VersionLog) -> DataFrame:

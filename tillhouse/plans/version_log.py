@@ -72,6 +72,15 @@ class VersionLog:
         rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def write_files(self, batch: int, files: DataFrame) -> None:
+        """Writes the file_ids of a batch; they count as loaded once it is recorded."""
+        files.write.mode("overwrite").parquet(f"{self.path}/files/batch={batch}")
+
+    def loaded_files(self, last: int) -> DataFrame | None:
+        """The file_ids of the batches up to ``last``; None if there are none."""
+        files = read_if_present(self.spark, f"{self.path}/files")
+        return None if files is None else files.filter(F.col("batch") <= last).select("file_id")
+
     def record(self, record: Record, at: _dt.datetime) -> None:
         frame = self.spark.createDataFrame([(*record, at)], RECORD)
         frame.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
