@@ -90,3 +90,13 @@ def test_token_counts_of_a_folder(spark, small_folder):
     docs = spark.read.parquet(os.path.join(small_folder, "documents.parquet")).select("text").collect()
     bounds, _ = text_encoder(default_vocabulary()).encode(pa.array([d.text for d in docs]))
     assert sorted(counts) == sorted((np.diff(bounds) + 1).tolist())
+
+
+def test_many_documents_without_a_doc_id(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 40)
+    docs = spark.createDataFrame([(None, "a few words")] * 300 + [(5, None)], "doc_id long, text string")
+    folder = new_run_root(spark, "test-coded")
+    token_files.write_coded(docs, folder)
+    rows = token_files.read_coded(spark, folder).orderBy("start").collect()
+    assert len(rows) == 301 and rows[-1].doc_id == 5
+    assert [r.start for r in rows[1:]] == [r.start + r.n_tokens for r in rows[:-1]]

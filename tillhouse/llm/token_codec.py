@@ -50,8 +50,7 @@ class _Mixer:
         shares = LEAST_SHARE + self.counts * free // max(int(self.counts.sum()), 1)
         self.bounds = np.concatenate([[0], np.cumsum(shares)]).astype(np.uint64)
         self.bounds[-1] = 1 << ID_BITS
-        steps = np.arange(0, 1 << ID_BITS, 1 << LOOKUP_BITS, dtype=np.uint64)
-        self.lookup = np.searchsorted(self.bounds, steps, side="right") - 1
+        self.lookup = None
         trust = 1 + self.outcomes * ((1 << MIX_BITS) - 3) // self.outcomes.sum(axis=1, keepdims=True)
         # Where the share of each outcome begins: order 2 is right, order 1 is right, neither.
         mix = np.zeros((32, 4), np.uint64)
@@ -61,6 +60,10 @@ class _Mixer:
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids in whose shares the values lie."""
+        if self.lookup is None:
+            # How many bounds are at or below each step.
+            above = (self.bounds + np.uint64((1 << LOOKUP_BITS) - 1)) >> np.uint64(LOOKUP_BITS)
+            self.lookup = np.cumsum(np.bincount(above.view(np.int64), minlength=1 << (ID_BITS - LOOKUP_BITS))) - 1
         found = self.lookup.take(value >> np.uint64(LOOKUP_BITS))
         for _ in range((1 << LOOKUP_BITS) // LEAST_SHARE):
             found += value >= self.bounds.take(found + 1)

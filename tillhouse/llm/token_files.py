@@ -40,6 +40,8 @@ FLAT_END_ID = 124
 BLOCK_IDS = 1 << 21
 #: Flat files are searched in blocks of so many ids.
 SCAN_IDS = 1 << 22
+#: Blocks are numbered within the task that wrote them, and tasks in the order of doc_ids.
+BLOCKS = "n_ids long, doc_ids array<long>, sizes array<long>, block binary, task int, number int"
 PLACES = "part long, document long, doc_id long"
 
 
@@ -67,7 +69,7 @@ def write_coded(docs: DataFrame, folder: str, vocabulary: str | None = None, end
     vocabulary = vocabulary or default_vocabulary()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
+        encoder, task, number = text_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in in_parts(batches):
             bounds, ids = _with_ends(*encoder.encode(batch.column("text")), end_id)
             first = 0
@@ -80,13 +82,14 @@ def write_coded(docs: DataFrame, folder: str, vocabulary: str | None = None, end
                         pa.array([batch.column("doc_id")[first:last].to_pylist()], pa.list_(pa.int64())),
                         pa.array([np.diff(bounds[first : last + 1])], pa.list_(pa.int64())),
                         pa.array([encode_block(part, encoder.size)], pa.binary()),
+                        pa.array([task], pa.int32()),
+                        pa.array([number := number + 1], pa.int32()),
                     ],
-                    ["n_ids", "doc_ids", "sizes", "block"],
+                    ["n_ids", "doc_ids", "sizes", "block", "task", "number"],
                 )
                 first = last
 
-    schema = "n_ids long, doc_ids array<long>, sizes array<long>, block binary"
-    _in_order(docs).mapInArrow(of, schema).write.parquet(folder)
+    _in_order(docs).mapInArrow(of, BLOCKS).write.parquet(folder)
 
 
 def read_coded(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,31 +98,29 @@ def read_coded(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. The checksum is that of the
     ids as little-endian unsigned 32-bit integers.
     """
-    schema = "n_ids long, doc_ids array<long>, sizes array<long>, block binary"
-    blocks = spark.read.schema(schema).parquet(folder)
+    blocks = spark.read.schema(BLOCKS).parquet(folder)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, sizes, block in zip(*(batch.column(c) for c in ("doc_ids", "sizes", "block")), strict=True):
+            for doc_ids, sizes, block, task, number in zip(*batch.columns, strict=True):
                 data = memoryview(decode_block(block.as_py()).tobytes())
                 sizes = np.asarray(sizes.values)
                 ends = np.cumsum(sizes)
                 crc = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends, sizes, strict=True)]
-                first = pa.array([doc_ids.values[0]] * len(sizes), pa.int64())
+                place = [pa.array([x.as_py()] * len(sizes), pa.int32()) for x in (task, number)]
                 yield pa.record_batch(
-                    [doc_ids.values, first, ends - sizes, sizes, pa.array(crc, pa.int64())],
-                    ["doc_id", "first_id", "inside", "n_tokens", "ids_crc32"],
+                    [doc_ids.values, *place, ends - sizes, sizes, pa.array(crc, pa.int64())],
+                    ["doc_id", "task", "number", "inside", "n_tokens", "ids_crc32"],
                 )
 
-    found = blocks.select("doc_ids", "sizes", "block").mapInArrow(
-        of, "doc_id long, first_id long, inside long, n_tokens long, ids_crc32 long"
+    found = blocks.select("doc_ids", "sizes", "block", "task", "number").mapInArrow(
+        of, "doc_id long, task int, number int, inside long, n_tokens long, ids_crc32 long"
     )
     # One row per block of about two million ids.
-    earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.select(F.col("doc_ids")[0].alias("first_id"), "n_ids").select(
-        "first_id", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")
-    )
-    return found.join(before, found["first_id"].eqNullSafe(before["first_id"])).select(
+    earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")
+    before = written(blocks.select("task", "number", "n_ids").select("task", "number", before), "blocks")
+    return found.join(before, ["task", "number"]).select(
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
     )
 

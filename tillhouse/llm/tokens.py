@@ -62,7 +62,8 @@ class TextEncoder:
         if (ids := self._pieces.get(text)) is None:
             if len(self._pieces) > CACHED_WORDS:
                 self._pieces.clear()
-            found = self._tokenizer.model.tokenize(text.translate(self._spelling))
+            spelt = text if text.isascii() else text.translate(self._spelling)
+            found = self._tokenizer.model.tokenize(spelt)
             ids = self._pieces[text] = array(self._code, [x.id for x in found]).tobytes()
         return ids
 
