@@ -65,3 +65,15 @@ def test_nothing_to_learn_from(spark):
     one = language.train(table.where("lang = 'de'"))
     assert {r.lang_pred for r in language.predict(table, one).collect()} == {"de"}
     assert language.predict(table.limit(0), model).count() == 0
+
+
+def test_signs_without_a_letter_have_no_language(spark):
+    rows = [(1, "the wood and the river", "en"), (2, "der wald und der fluss", "de"), (3, "❤️ ✌️ 12", "en"), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs, language.train(docs)).collect()}
+    assert found[3] == language.UNKNOWN and found[4] != language.UNKNOWN
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 ❤️", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.with_known_language(docs).collect()] == [1]

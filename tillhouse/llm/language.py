@@ -37,6 +37,8 @@ FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 #: The classifier learns from at most so many documents of each language.
 SAMPLE = 300
+#: A text that resembles no learned language has a lower score; prose of mixed languages has more.
+LEAST_SCORE = 0.2
 
 
 def family_of(language: str) -> str:
@@ -46,8 +48,9 @@ def family_of(language: str) -> str:
 
 
 def _letters(texts: pa.Array) -> pa.Array:
-    """Lists of lower-case words without anything but letters."""
+    """Lists of lower-case words without anything but letters, and the marks on them."""
     bare = pc.replace_substring_regex(pc.fill_null(texts, ""), r"[^\pL\pM]+", " ")
+    bare = pc.replace_substring_regex(bare, r"(^| )\pM+", " ")
     return pc.ascii_split_whitespace(pc.utf8_lower(bare.cast(pa.large_string())))
 
 
@@ -241,14 +244,19 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language: those with a letter, in effect."""
+def with_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is surely enough in a language that the labelled rows have.
+
+    Texts without a letter go. Without any labelled row no language can be told, and all others stay.
+    """
     model = train(docs.where(~held_out()))
+    least_score = least_score if model.families else 0.0
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            found, _ = model.predict(batch.column("text"))
-            yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
+            _, score = model.predict(batch.column("text"))
+            lettered = word_sums(batch.column("text"), np.zeros((FEATURES, 0)))[1] > 0 if not model.families else score > 0
+            yield batch.filter(pa.array(lettered & (score >= least_score)))
 
     return docs.mapInArrow(known, docs.schema)
 
