@@ -68,3 +68,11 @@ def test_shuffled_join_and_empty_tables(spark, monkeypatch):
     assert [tuple(r) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(1, 0, 15)]
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_contaminated_rows_without_a_doc_id_go(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(None, f"before {passage} after"), (None, "clean text"), (1, passage), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontaminate.without_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(None, "clean text"), (None, None)]

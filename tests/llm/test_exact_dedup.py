@@ -73,3 +73,9 @@ def test_rows_without_a_doc_id_stay(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == [
         "(1, 'one text here')", "(None, 'quite another text')", "(None, None)"
     ]
+
+
+def test_the_same_row_twice_leaves_one(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "onetext"), (None, "other"), (None, "other"), (4, "x"), (4, "y")]
+    kept = exact_dedup.without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "one text"), (4, "x"), (4, "y"), (None, "other")]

@@ -103,3 +103,15 @@ def test_rows_without_a_doc_id_stay(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == [
         "(1, 'one text here')", "(None, 'quite another text')", "(None, None)"
     ]
+
+
+def test_few_fingerprints_need_few_lookups(spark):
+    for rows in ([], [(5,)], [(i * 0x123456789ABCDEF % (1 << 63),) for i in range(3000)]):
+        chosen = simhash.choose_search(spark.createDataFrame(rows, "bits long"), 2)
+        assert sum(len(simhash._changes(group, threshold)) for group, threshold in chosen) <= 130
+
+
+def test_the_same_row_twice_leaves_one(spark):
+    rows = [(1, "one text here"), (1, "one text here"), (2, "quite another text"), (3, None), (3, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]

@@ -45,6 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
+        large = written(large, "links")
         down = large.selectExpr("a as node", "b as other")
         low = _nearest(down)
         small = (

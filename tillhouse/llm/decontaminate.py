@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.ids import with_known_ids, without_ids
+
 MASKS = ("111011", "110100011")
 WINDOW = 15
 SIMILARITY = 0.8
@@ -105,9 +107,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of the benchmark."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no passage of the benchmark, with or without a doc_id."""
+    return without_ids(docs, contaminated(with_known_ids(docs), benchmark).select("doc_id"))
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:

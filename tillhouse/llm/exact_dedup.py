@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ids import rows_of, with_known_ids
+from tillhouse.llm.ids import kept_rows, with_known_ids
 from tillhouse.llm.storage import written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -99,10 +99,9 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is no copy of a row that stays.
 
     Rows without a doc_id are compared like any other; of equally long copies, one with
-    a doc_id stays.
+    a doc_id stays. Of rows that are the same in doc_id and text, one stays.
     """
-    kept = exact_duplicates(with_known_ids(docs)).where("kept").select("doc_id")
-    return rows_of(docs, written(kept, "exact-kept"))
+    return kept_rows(docs, exact_duplicates(with_known_ids(docs)).select("doc_id", "kept"))
 
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

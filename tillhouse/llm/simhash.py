@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.ids import rows_of, with_known_ids
+from tillhouse.llm.ids import kept_rows, with_known_ids
 from tillhouse.llm.storage import written
 
 BITS = 64
@@ -140,7 +140,7 @@ def choose_thresholds(
             within[1:] = within[1:] * a + within[:-1] * (1 - a)
             within[0] *= a
         looked_up = sum(len(list(itertools.combinations(group, k))) for k in range(threshold + 1))
-        return rows * looked_up + rows * rows / 2 * within[: threshold + 1].sum()
+        return max(rows, 1) * looked_up + rows * rows / 2 * within[: threshold + 1].sum()
 
     best = {0: (0.0, [])}
     for group in groups:
@@ -242,10 +242,10 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2
     """The rows of ``docs`` that have the smallest doc_id of their component.
 
     A row without a doc_id stays if no row of its component has one: one per component.
+    Of rows that are the same in doc_id and text, one stays.
     """
     found = near_duplicates(with_known_ids(docs), shingle, distance)
-    firsts = found.select(F.col("component_id").alias("doc_id")).distinct()
-    return rows_of(docs, written(firsts, "near-kept"))
+    return kept_rows(docs, found.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
