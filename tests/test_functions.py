@@ -53,7 +53,7 @@ def test_money_and_text(spark):
 
 def test_dense_index_is_gapless_and_in_key_order(spark):
     keys = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 5000).alias("k"))
-    indexed = synthetic._indexed(keys.repartition(13), "k", partitions=6).collect()
+    indexed = synthetic.dense_index(keys.repartition(13), "k", partitions=6).collect()
     pairs = sorted((r._idx, r.k) for r in indexed)
     assert [p[0] for p in pairs] == list(range(5000))
     assert [p[1] for p in pairs] == sorted(p[1] for p in pairs)

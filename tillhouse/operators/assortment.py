@@ -1,14 +1,15 @@
-"""Which store sells what, since when, and on which days: roll-outs and gaps."""
+"""Which store sells what, since when, and on which days: roll-outs, gaps and breadth."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur, mean_cents_half_up
 from tillhouse.functions.text import normalize_label
+from tillhouse.operators.synthetic import dense_index
 
 
 def product_uptake_by_store(sales: DataFrame) -> DataFrame:
@@ -96,3 +97,45 @@ def store_sales_gaps(
             gap_days.alias("days"),
         )
     )
+
+
+def store_month_products(enriched: DataFrame) -> DataFrame:
+    """Which products each store sold in each month, as bitmaps.
+
+    One row per store_id, city, month and ``chunk`` of 32,768 products; ``products`` has a
+    bit for each of them. Counts of products can't be added up, as stores and months
+    share products; bitmaps can be united, for any mix of rows, without reading sales.
+    """
+    dated = enriched.filter(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    month = F.trunc("order_date", "month").alias("month")
+    sold = dated.select("store_id", "city", month, "product_id").distinct()
+    numbers = dense_index(sold.select("product_id").distinct(), "product_id")
+    return (
+        sold.join(numbers, "product_id")
+        .groupBy("store_id", "city", "month", F.bitmap_bucket_number("_idx").alias("chunk"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_idx")).alias("products"))
+    )
+
+
+def assortment_breadth(products: DataFrame) -> DataFrame:
+    """Distinct products sold per store, city and chain, by month and year, from their bitmaps.
+
+    Sales without a store or city form an area of their own, with NULL for its name.
+    """
+
+    def level(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("level"), value.alias("value"))
+
+    areas = F.array(
+        level("store", F.col("store_id")), level("city", F.col("city")), level("chain", F.lit(None).cast("string"))
+    )
+    periods = F.array(level("month", F.col("month")), level("year", F.trunc("month", "year")))
+    each = products.withColumn("area", F.explode(areas)).withColumn("period", F.explode(periods))
+    united = each.groupBy("area", "period", "chunk").agg(F.bitmap_or_agg("products").alias("products"))
+    return united.groupBy("area", "period").agg(F.sum(F.bitmap_count("products")).alias("product_count")).select(
+        F.col("area.level").alias("area_level"),
+        F.col("area.value").alias("area"),
+        F.col("period.level").alias("period_level"),
+        F.col("period.value").alias("period_start"),
+        "product_count",
+    )

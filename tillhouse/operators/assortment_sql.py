@@ -46,3 +46,19 @@ STORE_SALES_GAPS_SQL = CLEAN_CTES + """
 SELECT store_id, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS days
 FROM idle GROUP BY store_id, run
 """
+
+ASSORTMENT_BREADTH_SQL = CLEAN_CTES + """
+, sold AS (
+  SELECT store_id, city, product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(date_trunc('year', order_date) AS DATE) AS year
+  FROM enriched_sales WHERE product_id IS NOT NULL AND order_date IS NOT NULL
+), placed AS (
+  SELECT 'store' AS area_level, store_id AS area, * FROM sold
+  UNION ALL SELECT 'city', city, * FROM sold
+  UNION ALL SELECT 'chain', NULL, * FROM sold
+)
+SELECT area_level, area, 'month' AS period_level, month AS period_start,
+       count(DISTINCT product_id) AS product_count FROM placed GROUP BY ALL
+UNION ALL
+SELECT area_level, area, 'year', year, count(DISTINCT product_id) FROM placed GROUP BY ALL
+"""

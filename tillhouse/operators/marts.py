@@ -60,7 +60,11 @@ def revenue_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
     Unknown store ids keep NULL attributes; a NULL store id is one group.
     """
-    per_store = aggregate_sales(sales, ["store_id"])
+    return store_mart(aggregate_sales(sales, ["store_id"]), stores)
+
+
+def store_mart(per_store: DataFrame, stores: DataFrame) -> DataFrame:
+    """The store mart from the measures per store id."""
     joined = per_store.join(
         stores.select("store_id", "store_name", "city", "format"), "store_id", "left"
     )
@@ -87,7 +91,12 @@ def revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     sales are first reduced to one row per product, counting product ids per
     category counts distinct products without a distinct aggregate.
     """
-    per_product = product_totals(sales).join(
+    return category_mart(product_totals(sales), products)
+
+
+def category_mart(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """The category mart from the measures per product id."""
+    per_product = per_product.join(
         products.select("product_id", "category"), "product_id", "left"
     )
     return (
@@ -105,21 +114,27 @@ def revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
     """Revenue and transactions per calendar month, in time order, NULL first."""
-    return (
-        aggregate_sales(sales, ["year", "month"])
-        .select(
-            "year",
-            "month",
-            eur().alias("total_revenue_eur"),
-            F.col(COUNT).alias("transaction_count"),
-        )
-        .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
-    )
+    return month_mart(aggregate_sales(sales, ["year", "month"]))
+
+
+def month_mart(per_month: DataFrame) -> DataFrame:
+    """The month mart from the measures per year and month."""
+    return per_month.select(
+        "year",
+        "month",
+        eur().alias("total_revenue_eur"),
+        F.col(COUNT).alias("transaction_count"),
+    ).orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
 
 
 def revenue_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units of every product sold, highest revenue first."""
-    joined = product_totals(sales).join(
+    return product_mart(product_totals(sales), products)
+
+
+def product_mart(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """The product mart from the measures per product id."""
+    joined = per_product.join(
         products.select("product_id", "product_name", "category", "price_eur"),
         "product_id",
         "left",

@@ -37,7 +37,7 @@ def _stepped(u: Column, steps) -> Column:
     return expr.otherwise(F.lit(steps[-1][1]))
 
 
-def _indexed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Dense 0-based index over unique keys, in key order, computed in parallel.
 
     Rows are range-partitioned on the key; each partition numbers its own
@@ -95,8 +95,8 @@ def generate_sales(
         .select("product_id", "price_eur")
         .dropDuplicates(["product_id"])
     )
-    store_idx = _indexed(store_keys, "store_id")
-    product_idx = _indexed(product_keys, "product_id")
+    store_idx = dense_index(store_keys, "store_id")
+    product_idx = dense_index(product_keys, "product_id")
     n_stores, n_products = store_keys.count(), product_keys.count()
     if n_stores == 0 or n_products == 0:
         raise ValueError("synthetic sales need at least one store and one priced product")

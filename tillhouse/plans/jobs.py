@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import analytics, assortment, audits, cleaning, dashboard, enrich, marts, quality
-from tillhouse.operators import channels, history, models, sketches, synthetic
-from tillhouse.plans import catalog, export, incremental, layers
+from tillhouse.operators import channels, history, levels, models, sketches, synthetic
+from tillhouse.plans import catalog, export, gold_upkeep, incremental, layers
 from tillhouse.sources import app_orders, contracts
 from tillhouse.specs import SALES
-from tillhouse.streaming import bronze, daily, lateness
+from tillhouse.streaming import bronze, daily, lateness, silence
 from tillhouse.streaming import silver as streaming_silver
 from tillhouse.streaming import sources as streaming_sources
 from tillhouse.session import new_run_root, platform_root, run_timestamp
-from tillhouse.sources.files import overwrite_table, read_table, table_path
+from tillhouse.sources.files import overwrite_table, read_table, stored, table_path
 from tillhouse.sources.raw import Landing
 
 
@@ -192,6 +192,14 @@ def refresh_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     return layers.refresh_gold(spark, root)
 
 
+def refresh_gold_incrementally_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the gold marts current over monthly loads of till rows, and reports their changes."""
+    inputs = CleanInputs(spark, folder)
+    stores, products = stored(inputs.stores, "stores"), stored(inputs.products, "products")
+    upkeep = gold_upkeep.GoldUpkeep(spark, new_run_root(spark, "gold-upkeep"), stores, products)
+    return gold_upkeep.refresh_gold_incrementally(inputs.landing.transactions, upkeep)
+
+
 def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the whole refresh into a fresh root and reports the ten tables."""
     root = new_run_root(spark, "refresh")
@@ -252,6 +260,13 @@ def assortment_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return assortment.assortment_gaps(CleanInputs(spark, folder).enriched())
 
 
+def assortment_breadth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the products sold per store and month, and counts them for areas and periods."""
+    products = assortment.store_month_products(CleanInputs(spark, folder).enriched())
+    stored_products = _write_and_read(spark, products, "breadth", "gold", "store_month_products")
+    return assortment.assortment_breadth(stored_products)
+
+
 def store_sales_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days without sales per store."""
     inputs = CleanInputs(spark, folder)
@@ -267,6 +282,11 @@ def store_month_over_month_growth_job(spark: SparkSession, folder: str) -> DataF
     return analytics.store_month_over_month_growth(by_store_month)
 
 
+def store_revenue_levels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels that each store's daily revenue kept to, and when it moved."""
+    return levels.store_revenue_levels(CleanInputs(spark, folder).sales)
+
+
 def store_cumulative_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Year-to-date revenue and transactions per store and month."""
     return analytics.store_cumulative_revenue(CleanInputs(spark, folder).sales)
@@ -581,6 +601,17 @@ def stream_daily_store_revenue_job(spark: SparkSession, folder: str) -> DataFram
     return target.result()
 
 
+def silent_store_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams alerts for stores that deliver nothing for two days."""
+    root = new_run_root(spark, "stream-silence")
+    target = silence.SilentStores(spark, root)
+    query = silence.start_silence_alerts(
+        streaming_sources.till_stream(spark, folder), target, f"{root}/checkpoints/silence"
+    )
+    query.awaitTermination()
+    return target.alerts()
+
+
 def stream_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the arrival-delay report per received day."""
     root = new_run_root(spark, "stream-late")

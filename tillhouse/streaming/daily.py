@@ -3,8 +3,9 @@
 A till row counts for its order day only if it arrives within seven days
 after that day ends; later rows are dropped. Of the counting rows of one
 transaction the earliest received counts. Counting rows are kept in a version
-log (ordered by arrival), and a day is published once the latest arrival has
-passed its close; nothing can change it afterwards. At the end of a bounded run
+log (ordered by arrival), and a day is published once the latest arrival is a week past
+its close. Rows that come in up to a week after later ones thus still count; nothing can
+change the day afterwards. At the end of a bounded run
 the days not yet closed are reported from the same log.
 """
 
@@ -24,6 +25,8 @@ from tillhouse.session import run_timestamp
 from tillhouse.streaming.lateness import LATENESS_DAYS, day_close
 from tillhouse.streaming.silver import RETENTION_DAYS, base_is_due, next_record
 
+#: How long rows may take from their arrival to the stream, in days of arrivals.
+DISORDER_DAYS = 7
 DAILY_SCHEMA = "store_id string, order_date date, total_revenue_eur double, transaction_count bigint"
 
 
@@ -70,8 +73,8 @@ class StreamingDailyRevenue:
         self.log.write(batch_id, counting_rows(batch))
         record = next_record(self.log, batch_id, batch.agg(F.max("received_at")).first()[0])
         if record.high is not None:
-            # Day D is closed once the latest arrival is past D + lateness + 1 day.
-            closed = (record.high - _dt.timedelta(days=LATENESS_DAYS + 1, microseconds=1)).date()
+            # Day D is closed once the latest arrival is past D + lateness + disorder + 1 day.
+            closed = (record.high - _dt.timedelta(days=LATENESS_DAYS + DISORDER_DAYS + 1, microseconds=1)).date()
             chosen = self.log.chosen(record.base, batch_id)
             newly = chosen.filter(F.col("order_date") <= F.lit(closed))
             if record.closed_through is not None:

@@ -38,3 +38,11 @@ SELECT CAST(received_at AS DATE) AS received_date, CAST(count(*) AS BIGINT) AS r
          FILTER (WHERE order_date IS NOT NULL) AS max_delay_hours
 FROM r GROUP BY 1
 """
+
+SILENT_STORE_ALERTS_SQL = """
+SELECT store_id, received_at AS silent_since, received_at + INTERVAL 48 HOUR AS alert_at, resumed_at
+FROM (SELECT DISTINCT store_id, received_at,
+             lead(received_at) OVER (PARTITION BY store_id ORDER BY received_at) AS resumed_at
+      FROM (SELECT DISTINCT store_id, received_at FROM raw_transactions WHERE store_id IS NOT NULL))
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM raw_transactions)) > received_at + INTERVAL 48 HOUR
+"""
