@@ -37,6 +37,26 @@ def test_names_do_not_remove_the_article_or_its_headline():
         assert main_text(f'<body><div class="{name}">{article}{side}</div></body>') == f"Title\n\n{text}"
 
 
+def test_headings_sections_and_code_stay_whatever_their_names():
+    text = (SENTENCE * 4).strip()
+    for part, expected in {
+        '<h2 id="related-work">Related work</h2>': "Related work",
+        '<section id="search-and-rescue"><p>Search and rescue.</p></section>': "Search and rescue.",
+        '<section id="comments"><p>On comments.</p></section>': "On comments.",
+        '<pre><code>x = 1 <span class="hljs-comment"># one</span> <span class="token comment"># two</span></code></pre>': "x = 1 # one # two",
+        "<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be.</p>": "Let x=1 be.",
+    }.items():
+        aside = '<div class="share-links"><p>Share this page, now.</p></div><div class="comments"><p>I agree, fully.</p></div>'
+        page = f"<article><p>{text}</p>{part}<p>{text}</p>{aside}</article>"
+        assert main_text(page) == f"{text}\n\n{expected}\n\n{text}"
+
+
+def test_a_title_above_a_byline_stays():
+    text = (SENTENCE * 4).strip()
+    page = f'<body><ul><li><a href="/">Home</a></ul><h1>Title</h1><p>By A. Writer</p><p>{text}</p><p>{text}</p></body>'
+    assert main_text(page) == f"Title\n\nBy A. Writer\n\n{text}\n\n{text}"
+
+
 def test_scores_prefer_text_to_links():
     page = "<div><p>Text, with marks. And more of it, too.</p><ul><li><a>Some words here to click on</a></li></ul></div>"
     scores = path_scores(blocks(page))

@@ -27,11 +27,12 @@ ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Their content is no text of the page.
-RAW = set("script style template noscript textarea iframe svg math object canvas select title".split())
+RAW = set("script style template noscript textarea iframe svg object canvas select title annotation".split())
 #: Tags within running text; all others begin and end blocks.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mo mn ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder mover munderover".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An opened block closes an open one of these, as their end tags may be left out.
@@ -43,10 +44,13 @@ BESIDE_NAMES = set(
     "notices alert popup modal overlay newsletter subscribe subscription signup login search share sharing social "
     "related recommended comment comments reply replies disqus respond form copyright contentinfo complementary".split()
 )
+#: What elements are for, as the other words of such a name: "ad-box", "share-links".
+PLAIN_NAMES = set(
+    "a area bar block bottom box btn button buttons container content group inner item items left link links list main "
+    "module outer panel right row section site slot text title top unit wrap wrapper".split()
+)
 WHOLE = {"html", "body", "main", "article"}
 HEADING = set("h1 h2 h3 h4 h5 h6".split())
-#: "has-sidebar" tells of another element, and "entry-header" is a part of the article.
-OTHERS = re.compile(r"\b(?:has|have|no|with|without)[-_]\S*|\b(?:entry|post|article|story|content)[-_]*(?:header|masthead|banner)\b", re.I)
 #: Elements known by tag or hidden are left out; those known by name only if they are a lesser part of the text.
 SURE, NAMED = 2, 1
 #: A path is content if its score is at least this part of the best path's.
@@ -71,8 +75,17 @@ def _beside(tag: str, attributes: str, inside: list[str]) -> int:
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", "")):
         return SURE
-    names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    return NAMED * any(n.lower() in BESIDE_NAMES for n in NAME.findall(OTHERS.sub(" ", names)))
+    if tag in HEADING or tag in INLINE:
+        return 0
+    # The ids of an article's sections often repeat their headings.
+    keys = ("class", "role") if tag == "section" and ("article" in inside or "main" in inside) else ("class", "id", "role")
+    return NAMED * any(map(_names_other, " ".join(found.get(k, "") for k in keys).split()))
+
+
+def _names_other(name: str) -> bool:
+    """Whether a whole class name says that an element is not of the article: ``ad-box``, but not ``has-sidebar``."""
+    words = {word.lower() for word in NAME.findall(name)}
+    return not words.isdisjoint(BESIDE_NAMES) and words <= BESIDE_NAMES | PLAIN_NAMES
 
 
 def _without_named(found: list[Block], named: set[int]) -> list[Block]:
@@ -187,15 +200,27 @@ def main_text(html: str | None) -> str:
     if not chosen:
         return ""
     # The innermost element that holds all chosen blocks adds its short ones. If that is the
-    # whole page, only those between chosen blocks and headings right before them are added.
+    # whole page, only those between chosen blocks and a heading before them are added.
     shared = set(chosen[0].elements[:-1]).intersection(*(b.elements for b in chosen))
     root = max(shared, default=None)
     at = [i for i, b in enumerate(page) if scores[b.path] >= least]
     first, last = at[0], at[-1]
     if root is not None and chosen[0].path[chosen[0].elements.index(root)] not in ("html", "body"):
         return "\n\n".join(b.text for b in page if root in b.elements)
-    while first and HEADING & set(page[first - 1].path):
-        first -= 1
+    return _from_heading(page, first, last)
+
+
+def _from_heading(page: list[Block], first: int, last: int) -> str:
+    """The blocks from ``first`` to ``last``, and those from a heading shortly before them.
+
+    Up to two other blocks beside the heading may follow it, such as a byline.
+    """
+    beside = page[first].elements[:-1]
+    for i in range(first - 1, -1, -1):
+        if HEADING & set(page[i].path):
+            first = i
+        elif first - i > 2 or page[i].elements[:-1] != beside or 2 * page[i].linked > len(page[i].text):
+            break
     return "\n\n".join(b.text for b in page[first : last + 1])
 
 
