@@ -66,3 +66,26 @@ def test_small_payloads_and_empty_table(spark):
     folder = new_run_root(spark, "test-warc")
     warc.write_archives(pages.limit(0), folder)
     assert warc.read_pages(spark, folder).count() == 0
+
+
+def test_records_have_all_mandatory_fields():
+    payload = b"x" * 100
+    records = [*warc.page_records(1, None, payload, None, 50, "2024-01-31T00:00:00Z"), *warc.page_records(2, None, payload, 1, 50, "2024-01-31T00:00:00Z")]
+    for record in records:
+        head = record.split(warc.END)[0].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in head[1:])
+        assert head[0] == "WARC/1.1" and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+        assert fields["WARC-Date"] == "2024-01-31T00:00:00Z"
+    assert len(records) > 3
+
+
+def test_repeated_and_unnamed_pages(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b" * 50), (None, "c" * 50), (None, None), (3, "d" * 50), (3, "d" * 50)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    folder = new_run_root(spark, "test-warc")
+    warc.write_archives(pages, folder, segment=100)
+    found = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_pages(spark, folder).collect()]
+    revisit = (1, "revisit", 2, 1)
+    expected = [revisit, revisit, (2, "response", None, 1), (3, "response", None, 50)]
+    expected += [(None, "response", None, n) for n in (0, 50, 50)]
+    assert sorted(found, key=str) == sorted(expected, key=str)

@@ -13,6 +13,7 @@ version line that a payload holds, so that it separates records only.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 from collections.abc import Iterator
@@ -67,11 +68,17 @@ def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + b"\r\n" + "\r\n".join(lines).encode() + END + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, segment: int) -> Iterator[bytes]:
-    """The records of one page, each without the two line breaks that end it."""
+def page_records(
+    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, segment: int, date: str
+) -> Iterator[bytes]:
+    """The records of one page, each without the two line breaks that end it.
+
+    A page without a page_id is named by its payload.
+    """
+    page_id = f"?{payload_digest(payload)}" if page_id is None else page_id
     name = f"<{ID}{page_id}>"
     url = url and url.replace(VERSION.decode(), "WARC%2F1.1")
-    fields = {"WARC-Record-ID": name, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
+    fields = {"WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         fields["WARC-Refers-To"] = f"<{ID}{refers_to}>"
@@ -85,7 +92,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     yield _record("response", fields | {"WARC-Segment-Number": 1}, block[:segment])
     starts = range(segment, len(block), segment)
     for number, start in enumerate(starts, 2):
-        more = {"WARC-Record-ID": f"<{ID}{page_id}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number}
+        more = {"WARC-Record-ID": f"<{ID}{page_id}:{number}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number}
         if start == starts[-1]:
             more["WARC-Segment-Total-Length"] = len(block)
         yield _record("continuation", more, block[start : start + segment])
@@ -99,20 +106,24 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     each = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("sha1"))
     last = each.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return each.join(last, "sha1").where("page_id <> refers_to").select("page_id", "refers_to")
+    return each.join(last, "sha1").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment: int = SEGMENT) -> None:
-    """Writes a record for every page (page_id, url, html) as gzipped WARC files.
+def write_archives(
+    pages: DataFrame, folder: str, least_bytes: int = 0, segment: int = SEGMENT, at: dt.datetime | None = None
+) -> None:
+    """Writes a record for every page (page_id, url, html) as gzipped WARC files, dated ``at`` (now).
 
     The payload is the html in UTF-8; NULL is the empty payload. Other columns are ignored.
+    Repeated rows give repeated records; longer ones than a segment are read back once.
     """
+    date = (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 payload = (row["html"] or "").encode()
-                found = [*page_records(row["page_id"], row["url"], payload, row["refers_to"], segment)]
+                found = [*page_records(row["page_id"], row["url"], payload, row["refers_to"], segment, date)]
                 yield pa.record_batch([pa.array(found, pa.binary())], ["record"])
 
     pages = pages.select("page_id", "url", "html")
@@ -176,7 +187,7 @@ def reassembled(records: DataFrame) -> DataFrame:
             *[F.max(F.when(first, F.col(c))).alias(c) for c in ("type", "refers_to", "digest")],
             F.max("total").alias("total"),
             F.max("number").alias("last"),
-            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("segments"),
+            F.sort_array(F.collect_set(F.struct("number", "block"))).alias("segments"),
         )
     )
     size = F.aggregate("segments", F.lit(0).cast("long"), lambda n, s: n + F.octet_length(s["block"]))
@@ -197,7 +208,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda name: int(name.strip("<>").removeprefix(ID)) if name else None
+        number = lambda name: None if not name or ID + "?" in name else int(name.strip("<>").removeprefix(ID))
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
