@@ -76,3 +76,15 @@ def test_contaminated_rows_without_a_doc_id_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = decontaminate.without_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == [(None, "clean text"), (None, None)]
+
+
+def test_a_large_benchmark_shuffles_no_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(50)]
+    docs = [(i, " ".join(rng.choices(words, k=60))) for i in range(40)]
+    items = [(i, " ".join(docs[i][1].split()[i : i + 18] + ["other"])) for i in range(0, 40, 3)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    few = {tuple(r) for r in decontaminate.contaminated(docs, items).collect()}
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", 0)
+    assert {tuple(r) for r in decontaminate.contaminated(docs, items).collect()} == few and len(few) >= 14

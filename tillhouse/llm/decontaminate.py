@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.ids import with_known_ids, without_ids
+from tillhouse.llm.storage import written
 
 MASKS = ("111011", "110100011")
 WINDOW = 15
@@ -70,9 +71,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = seeds(items, "item_id").select(
         "seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_size")
     )
+    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
-    found = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), "doc_id").join(item_seeds, "seed")
+        found = seeds(texts, "doc_id").join(F.broadcast(item_seeds), "seed")
+    else:
+        # Only places are shuffled; the documents with a hit get their words afterwards.
+        hits = seeds(texts, "doc_id").select("doc_id", "place", "seed").join(item_seeds, "seed")
+        found = texts.join(written(hits, "seed-hits"), "doc_id")
     # The item's first word would lie at ``shift``; both sides are cut to their overlap.
     shift = F.col("place") - F.col("item_place")
     lost = F.greatest(-shift, F.lit(0))
