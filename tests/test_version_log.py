@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -71,3 +72,21 @@ def test_files_that_land_after_their_day_was_loaded(spark, small_folder):
     incremental.incremental_sales_upsert(spark, first, root, days_per_batch=400)
     final = incremental.incremental_sales_upsert(spark, second, root, days_per_batch=400)
     assert _same(final, cleaning.clean_sales(everything))
+
+
+def test_new_bases_and_scans_of_new_files_only(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_BASE", 2)
+    plans, write = [], VersionLog.write
+
+    def seen(log, batch, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(log, batch, rows)
+
+    monkeypatch.setattr(VersionLog, "write", seen)
+    landing = Landing(spark, small_folder)
+    root = new_run_root(spark, "test-bases")
+    final = incremental.incremental_sales_upsert(spark, landing, root, days_per_batch=70)
+    last = incremental.sales_versions(spark, root).last()
+    assert last.batch >= 3 and 0 < last.base <= last.batch
+    assert _same(final, cleaning.clean_sales(landing.transactions))
+    assert all(re.search(r"file_id#\d+L? >= ", plan) and re.search(r"received_at#\d+ >= ", plan) for plan in plans)

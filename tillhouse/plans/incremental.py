@@ -14,12 +14,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.time import ntz_literal
 from tillhouse.operators import cleaning
 from tillhouse.plans.version_log import Record, VersionLog
 from tillhouse.session import run_timestamp, shared_folder
 from tillhouse.sources.raw import Landing
 
 DAY = "landing_day"
+#: So many batches are read together before what counts of them is written as a new base.
+BATCHES_PER_BASE = 24
 
 
 def files_by_day(landing: Landing, entity: str = "sales") -> DataFrame:
@@ -51,7 +54,7 @@ def incremental_sales_upsert(
     """
     log = sales_versions(spark, root)
     last = log.last()
-    batch = -1 if last is None else last.batch
+    batch, base = (-1, -1) if last is None else (last.batch, last.base)
     files = files_by_day(landing)
     loaded = log.loaded_files(batch)
     if loaded is not None:
@@ -66,8 +69,11 @@ def incremental_sales_upsert(
     for span in spans[:max_batches]:
         batch += 1
         at = run_timestamp()
-        load_files(log, landing.transactions, files.filter(span).select("file_id"), batch, at)
-        log.record(Record(batch), at)
+        load_files(log, landing.transactions, files.filter(span), batch, at)
+        if batch - base >= BATCHES_PER_BASE:
+            log.start_base(batch, log.chosen(base, batch))
+            base = batch
+        log.record(Record(batch, base), at)
     return silver_sales(log)
 
 
@@ -76,7 +82,18 @@ def _runs(days: list[_dt.date], size: int) -> list[list[_dt.date]]:
 
 
 def load_files(log: VersionLog, rows: DataFrame, files: DataFrame, batch: int, at: _dt.datetime) -> None:
-    """Writes the typed versions of the files' rows, and which files they are."""
+    """Writes the typed versions of the files' rows, and which files they are.
+
+    ``files`` has file_id and landing day. No row is received before its file lands, so
+    the scan skips what was received earlier or lies outside the files' range of ids.
+    """
+    first, last, since, unnamed = files.agg(
+        F.min("file_id"), F.max("file_id"), F.min(DAY), F.max(F.isnull("file_id") | F.isnull(DAY))
+    ).first()
+    if not unnamed:
+        since = F.col("received_at").isNull() | (F.col("received_at") >= ntz_literal(since))
+        rows = rows.filter(F.col("file_id").between(first, last) & since)
+    files = files.select("file_id")
     chosen = files.withColumnRenamed("file_id", "_file")
     typed = cleaning.type_sales(rows.join(chosen, F.col("file_id").eqNullSafe(F.col("_file")), "left_semi"))
     keyed = typed.filter(F.col("transaction_id").isNotNull())

@@ -73,7 +73,6 @@ def shared_folder(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="tillhouse-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
     return folder
 
 
