@@ -33,6 +33,8 @@ FAMILIES = {
     "uralic": "fi et hu",
 }
 UNKNOWN = "und"
+#: Words whose letter sequences are in memory at once: some 2 KB each.
+SCORED_TOGETHER = 10_000
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 #: The classifier learns from at most so many documents of each language.
@@ -77,8 +79,8 @@ def word_sums(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary.to_pylist()
     scores = np.zeros((len(words) + 1, weights.shape[1] + 1))
-    for i in range(0, len(words), 50_000):
-        some = words[i : i + 50_000]
+    for i in range(0, len(words), SCORED_TOGETHER):
+        some = words[i : i + SCORED_TOGETHER]
         features, starts = _sequences(some)
         scores[i : i + len(some), :-1] = np.add.reduceat(weights[features].sum(axis=1), starts)
         scores[i : i + len(some), -1] = [3 * (len(w) + 3) for w in some]
