@@ -16,6 +16,7 @@ RAW_VIEWS = (
     "raw_app_orders",
     "landing_files",
     "catalog_entries",
+    "events",
 )
 
 

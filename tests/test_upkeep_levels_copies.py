@@ -11,12 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators import assortment_sql, table_copies
+from tillhouse.operators import assortment_sql, cleaning_sql, table_copies
 from tillhouse.operators.levels import level_starts
 from tillhouse.plans import gold_upkeep, gold_upkeep_sql, jobs, layers
 from tillhouse.session import new_run_root
 from tillhouse.sources.raw import Landing
-from tillhouse.streaming import silence, streaming_sql
+from tillhouse.streaming import silence, streaming_sql, visits
 from tests.oracle import assert_same_rows
 
 
@@ -48,8 +48,10 @@ def test_gold_upkeep_matches_reference_sql(spark, small_folder):
     [
         (jobs.assortment_breadth_job, assortment_sql.ASSORTMENT_BREADTH_SQL),
         (jobs.silent_store_alerts_job, streaming_sql.SILENT_STORE_ALERTS_SQL),
+        (jobs.customer_visits_job, streaming_sql.CUSTOMER_VISITS_SQL),
+        (jobs.repair_sales_ids_job, cleaning_sql.REPAIR_SALES_IDS_SQL),
     ],
-    ids=["breadth", "silence"],
+    ids=["breadth", "silence", "visits", "repair"],
 )
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
@@ -138,3 +140,13 @@ def test_copies_are_compared_only_where_they_differ(spark, odd_folder):
     one = spark.createDataFrame([(1, "x", None)], "k long, a string, b string")
     other = spark.createDataFrame([(1, None, "x")], "k long, a string, b string")
     assert table_copies.compare_copies(one, other, "k").count() == 2
+
+
+def test_a_late_event_joins_two_visits(spark):
+    at = lambda minutes: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
+    rows = [(1, at(0), 7, "view"), (2, at(30), 7, "purchase"), (3, at(61), 7, "view"), (3, at(61), 7, "view"), (4, None, 7, "view"), (5, at(61), None, "view")]
+    schema = "event_id long, ts timestamp_ntz, user_id long, event_type string"
+    found = sorted(map(tuple, visits.visits(spark.createDataFrame(rows, schema)).collect()))
+    assert found == [(7, at(0), at(30), 2, 1, 1800.0), (7, at(61), at(61), 1, 0, 0.0)]
+    found = visits.visits(spark.createDataFrame([*rows, (6, at(45), 7, "view")], schema)).collect()
+    assert [tuple(r) for r in found] == [(7, at(0), at(61), 4, 1, 3660.0)]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parse import parse_bool, parse_double, parse_int, parse_iso_date
+from tillhouse.functions.text import normalize_label
 
 RANK = "_version_rank"
 
@@ -339,3 +340,26 @@ def cleaning_losses(
         ~valid_revenue(),
     )
     return stores.unionByName(products).unionByName(sales)
+
+
+def _repaired(sales: DataFrame, key: str, master: DataFrame) -> DataFrame:
+    """Adds ``_<key>``: the master's id that the sale's id means, or the id as it is."""
+    ids = master.select(F.col(key).alias("_id"), normalize_label(key).alias("_folded"))
+    alone = ids.groupBy("_folded").agg(F.min("_id").alias("_meant"), F.count("*").alias("_n")).filter("_n = 1").drop("_n")
+    # Where the sale's own spelling is an id of the master, its folded spelling may mean another.
+    known = ids.select("_id", F.lit(True).alias("_exact"))
+    joined = sales.join(known, sales[key] == known["_id"], "left").join(alone, normalize_label(key) == alone["_folded"], "left")
+    fixed = F.when(F.col("_exact"), F.col(key)).otherwise(F.coalesce("_meant", key))
+    return joined.withColumn(f"_{key}", fixed).drop("_id", "_exact", "_folded", "_meant")
+
+
+def repair_sale_ids(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales with misspelt store and product ids replaced; the received ones stay beside them.
+
+    An id is misspelt if the master lacks it, but has exactly one that is equal without
+    case and outer white space. No sale is added or lost.
+    """
+    fixed = _repaired(_repaired(sales, "store_id", stores), "product_id", products)
+    return fixed.withColumnsRenamed(
+        {"store_id": "received_store_id", "product_id": "received_product_id", "_store_id": "store_id", "_product_id": "product_id"}
+    )

@@ -156,3 +156,26 @@ SELECT transaction_id, order_date, store_id, product_id, quantity, unit_price_eu
 FROM raw_ranked
 WHERE transaction_id IS NULL OR rn > 1 OR NOT coalesce(typed_revenue >= 0, FALSE)
 """
+
+# A master's ids by their spelling without case and outer white space, where only one has it.
+REPAIR_SALES_IDS_SQL = CLEAN_CTES + r"""
+, folded_stores AS (
+  SELECT lower(regexp_replace(store_id, '^\s+|\s+$', '', 'g')) AS k, min(store_id) AS id
+  FROM clean_stores GROUP BY 1 HAVING count(*) = 1
+), folded_products AS (
+  SELECT lower(regexp_replace(product_id, '^\s+|\s+$', '', 'g')) AS k, min(product_id) AS id
+  FROM clean_products GROUP BY 1 HAVING count(*) = 1
+), repaired AS (
+  SELECT transaction_id, s.store_id AS received_store_id,
+         CASE WHEN s.store_id IN (SELECT store_id FROM clean_stores) THEN s.store_id
+              ELSE coalesce(fs.id, s.store_id) END AS store_id,
+         s.product_id AS received_product_id,
+         CASE WHEN s.product_id IN (SELECT product_id FROM clean_products) THEN s.product_id
+              ELSE coalesce(fp.id, s.product_id) END AS product_id, revenue_eur
+  FROM clean_sales s
+  LEFT JOIN folded_stores fs ON fs.k = lower(regexp_replace(s.store_id, '^\s+|\s+$', '', 'g'))
+  LEFT JOIN folded_products fp ON fp.k = lower(regexp_replace(s.product_id, '^\s+|\s+$', '', 'g'))
+)
+SELECT * FROM repaired
+WHERE store_id IS DISTINCT FROM received_store_id OR product_id IS DISTINCT FROM received_product_id
+"""

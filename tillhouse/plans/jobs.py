@@ -18,7 +18,7 @@ from tillhouse.operators import channels, history, levels, models, sketches, syn
 from tillhouse.plans import catalog, export, gold_upkeep, incremental, layers
 from tillhouse.sources import app_orders, contracts
 from tillhouse.specs import SALES
-from tillhouse.streaming import bronze, daily, lateness, silence
+from tillhouse.streaming import bronze, daily, lateness, silence, visits
 from tillhouse.streaming import silver as streaming_silver
 from tillhouse.streaming import sources as streaming_sources
 from tillhouse.session import new_run_root, platform_root, run_timestamp
@@ -81,6 +81,17 @@ def clean_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, df, "clean-sales", "silver", "sales")
 
 
+def repair_sales_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all sales with repaired store and product ids, and lists those that changed."""
+    inputs = CleanInputs(spark, folder)
+    repaired = cleaning.repair_sale_ids(inputs.sales, inputs.stores, inputs.products)
+    repaired = _write_and_read(spark, repaired, "repaired", "silver", "sales_repaired")
+    same = F.col("store_id").eqNullSafe(F.col("received_store_id")) & F.col("product_id").eqNullSafe(F.col("received_product_id"))
+    return repaired.filter(~same).select(
+        "transaction_id", "received_store_id", "store_id", "received_product_id", "product_id", "revenue_eur"
+    )
+
+
 def enrich_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales with their store and product attributes."""
     return CleanInputs(spark, folder).enriched()
@@ -612,6 +623,16 @@ def silent_store_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return target.alerts()
 
 
+def customer_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the web shop's events into a table, and groups them into visits."""
+    root = new_run_root(spark, "stream-visits")
+    path = f"{folder.rstrip('/')}/events*.parquet"
+    events = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    events_path = table_path(root, "bronze", "events")
+    bronze.start_bronze_ingest(events, events_path, f"{root}/checkpoints/events").awaitTermination()
+    return visits.visits(read_table(spark, events_path))
+
+
 def stream_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the arrival-delay report per received day."""
     root = new_run_root(spark, "stream-late")

@@ -46,3 +46,17 @@ FROM (SELECT DISTINCT store_id, received_at,
       FROM (SELECT DISTINCT store_id, received_at FROM raw_transactions WHERE store_id IS NOT NULL))
 WHERE coalesce(resumed_at, (SELECT max(received_at) FROM raw_transactions)) > received_at + INTERVAL 48 HOUR
 """
+
+CUSTOMER_VISITS_SQL = """
+WITH used AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM used WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS event_count,
+       count(*) FILTER (event_type = 'purchase') AS purchase_count,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds
+FROM numbered GROUP BY user_id, visit
+"""
