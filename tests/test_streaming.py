@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -167,3 +168,24 @@ def test_invalid_newer_version_removes_a_transaction(spark):
     ).awaitTermination()
     assert target.log.records().count() == 2
     assert [r.transaction_id for r in target.rows().collect()] == ["TXB"]
+
+
+def test_a_day_still_counts_rows_of_a_file_that_comes_late(spark):
+    """Files whose arrival times overlap give the same days in one batch and in two."""
+    from tillhouse.session import new_run_root
+    from tillhouse.specs import RAW_TRANSACTIONS_DDL
+    from tillhouse.streaming.daily import StreamingDailyRevenue
+
+    def rows(*sales):
+        each = [(i, day, "ST1", None, "1", "5", "0", "5.00", "pin", 1, dt.datetime.fromisoformat(at)) for i, day, at in sales]
+        return spark.createDataFrame(each, RAW_TRANSACTIONS_DDL)
+
+    first = rows(("A", "2024-01-01", "2024-01-02"), ("B", "2024-01-10", "2024-01-12"))
+    late = rows(("C", "2024-01-01", "2024-01-08"), ("D", "2024-01-20", "2024-02-20"))
+    results = []
+    for batches in ([first.unionByName(late)], [first, late]):
+        target = StreamingDailyRevenue(spark, new_run_root(spark, "test-overlap"))
+        for i, batch in enumerate(batches):
+            target.process(batch, i)
+        results.append(sorted((str(r.order_date), r.transaction_count) for r in target.result().collect()))
+    assert results[0] == results[1] == [("2024-01-01", 2), ("2024-01-10", 1)]
