@@ -17,6 +17,9 @@ RAW_VIEWS = (
     "landing_files",
     "catalog_entries",
     "events",
+    "customer",
+    "lineitem",
+    "part",
 )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import analytics, assortment, audits, cleaning, dashboard, enrich, marts, quality
+from tillhouse.operators import anonymity, baskets, duplicates, inspection
 from tillhouse.operators import channels, history, levels, models, sketches, synthetic
 from tillhouse.plans import catalog, export, gold_upkeep, incremental, layers
 from tillhouse.sources import app_orders, contracts
@@ -23,7 +24,7 @@ from tillhouse.streaming import silver as streaming_silver
 from tillhouse.streaming import sources as streaming_sources
 from tillhouse.session import new_run_root, platform_root, run_timestamp
 from tillhouse.sources.files import overwrite_table, read_table, stored, table_path
-from tillhouse.sources.raw import Landing
+from tillhouse.sources.raw import Landing, raw_path
 
 
 class CleanInputs:
@@ -673,6 +674,11 @@ def store_revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return models.store_revenue_forecast(CleanInputs(spark, folder).sales, horizon=3)
 
 
+def store_forecast_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of each store's forecast for the last complete month."""
+    return models.store_forecast_accuracy(CleanInputs(spark, folder).sales)
+
+
 def product_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Units per store and product expected in the next week."""
     return models.product_demand_forecast(CleanInputs(spark, folder).sales)
@@ -701,3 +707,24 @@ def product_price_elasticity_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = CleanInputs(spark, folder)
     impact = analytics.price_change_impact(inputs.sales, inputs.landing.price_history)
     return analytics.product_price_elasticity(impact)
+
+
+def frequent_product_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that customers of the web shop often order together."""
+    lines, parts = (spark.read.parquet(raw_path(folder, name)) for name in ("lineitem", "part"))
+    return baskets.frequent_product_sets(lines, parts)
+
+
+def duplicate_product_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products with nearly the same name, as candidates for merging."""
+    return duplicates.duplicate_product_candidates(CleanInputs(spark, folder).products)
+
+
+def sales_inspection_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A thousand sales for auditors, with weights that estimate the revenue of all."""
+    return inspection.sales_inspection_sample(CleanInputs(spark, folder).sales)
+
+
+def anonymous_customer_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments by nation and balance, in groups of ten or more."""
+    return anonymity.anonymous_customer_export(spark.read.parquet(raw_path(folder, "customer")))
