@@ -57,3 +57,4 @@ def test_dense_index_is_gapless_and_in_key_order(spark):
     pairs = sorted((r._idx, r.k) for r in indexed)
     assert [p[0] for p in pairs] == list(range(5000))
     assert [p[1] for p in pairs] == sorted(p[1] for p in pairs)
+

@@ -1,9 +1,10 @@
 """Exact money arithmetic.
 
-Amounts are whole cents held as doubles. Summing doubles makes the last cent
-depend on row order, so every money aggregate here converts to integer
-cents first, sums longs (cheap, exact, and partially aggregated before the
-shuffle) and converts back to euros only at the end.
+Amounts in euros are doubles, and summing them makes the last cent depend on row order.
+So every money aggregate converts to whole cents first, sums these and converts back to
+euros at the end. Whole cents are held as doubles as well: their sums are exact up to 2^53
+cents (90 trillion euros), and beyond that they lose cents but never overflow, so one
+mistyped amount can't stop a report.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 
 def cents(c: Column | str) -> Column:
-    """Euro amount (double, whole cents) as a long number of cents."""
+    """Euro amount as a whole number of cents, held as a double."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c * F.lit(100)).cast("long")
+    return F.round(c * F.lit(100))
 
 
 def cents_to_eur(c: Column | str) -> Column:
-    """Cents (long) back to euros (double); exact for whole cents."""
+    """Cents back to euros (double)."""
     c = F.col(c) if isinstance(c, str) else c
     return (c / F.lit(100.0)).cast("double")
 
@@ -27,13 +28,13 @@ def cents_to_eur(c: Column | str) -> Column:
 def mean_cents_half_up(total_cents: Column | str, n: Column | str) -> Column:
     """Mean in cents of ``n`` amounts summing to ``total_cents``, half up.
 
-    Computed in integers as ``(2 * |total| + n) div (2 * n)`` with the sign
-    restored, so it is exact however many rows are averaged. NULL when
-    ``n`` is 0 or NULL.
+    Computed as ``(2 * |total| + n) / (2 * n)``, rounded down, with the sign restored.
+    The division can't round up to the next whole number while the total is below 2^52
+    cents, so the mean is exact up to there; beyond 2^53 means have no fraction to round.
+    NULL when ``n`` is 0 or NULL.
     """
     t = F.col(total_cents) if isinstance(total_cents, str) else total_cents
     k = F.col(n) if isinstance(n, str) else n
-    twice = F.abs(t).cast("long") * 2
-    rounded = F.call_function("div", twice + k, k.cast("long") * 2)
-    sign = F.when(t < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    return F.when(k > 0, sign * rounded)
+    mean = (F.abs(t).cast("double") * 2 + k) / F.nullif(k * 2, F.lit(0))
+    rounded = F.when(mean < 2.0**53, F.floor(mean).cast("double")).otherwise(mean)
+    return F.when(k > 0, F.when(t < 0, -rounded).otherwise(rounded))

@@ -22,7 +22,7 @@ def dashboard_kpis(by_store: DataFrame) -> DataFrame:
     by the number of transactions.
     """
     totals = by_store.agg(
-        F.coalesce(F.sum(cents("total_revenue_eur")), F.lit(0)).cast("long").alias("_c"),
+        F.coalesce(F.sum(cents("total_revenue_eur")), F.lit(0)).alias("_c"),
         F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("long").alias("_n"),
         F.count(F.lit(1)).alias("store_count"),
         F.sum(cents("avg_transaction_eur")).alias("_mean_c"),

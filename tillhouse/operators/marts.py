@@ -5,7 +5,7 @@ Each mart aggregates the large sales table first, on its most detailed key
 afterwards. The aggregation is partial before the shuffle, so even a store
 holding a third of all sales sends one row per map task, and the joins
 then touch thousands of rows instead of billions. Money is summed in
-integer cents, exact and independent of row order.
+whole cents, exact and independent of row order.
 """
 
 from __future__ import annotations

@@ -46,10 +46,13 @@ REPORT = (
 
 
 def signed_sums(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Measures of added sales (``_sign`` 1) less those of removed ones (-1), per key."""
+    """Measures of added sales (``_sign`` 1) less those of removed ones (-1), per key.
+
+    Cents are decimals here, so that taking back a huge amount leaves the other sales' exact sum.
+    """
     sign, quantity = F.col(SIGN), F.col("quantity").cast("long")
     return changes.groupBy(*keys).agg(
-        F.sum(sign * cents("revenue_eur")).alias(CENTS),
+        F.sum((sign * cents("revenue_eur")).cast("decimal(38,0)")).alias(CENTS),
         F.sum(sign).alias(COUNT),
         F.sum(sign * F.coalesce(quantity, F.lit(0))).alias(UNITS),
         F.sum(sign * F.isnotnull(quantity).cast("long")).alias(FILLED),
