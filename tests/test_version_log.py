@@ -90,3 +90,21 @@ def test_new_bases_and_scans_of_new_files_only(spark, small_folder, monkeypatch)
     assert last.batch >= 3 and 0 < last.base <= last.batch
     assert _same(final, cleaning.clean_sales(landing.transactions))
     assert all(re.search(r"file_id#\d+L? >= ", plan) and re.search(r"received_at#\d+ >= ", plan) for plan in plans)
+
+
+def test_loading_a_batch_shuffles_no_till_rows(spark, small_folder, monkeypatch):
+    plans, write = [], VersionLog.write
+
+    def seen(log, batch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(log, batch, rows)
+
+    monkeypatch.setattr(VersionLog, "write", seen)
+    root, threshold = new_run_root(spark, "test-shuffle"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the tables were large
+    try:
+        incremental.incremental_sales_upsert(spark, Landing(spark, small_folder), root, days_per_batch=400)
+    finally:
+        spark.conf.set(threshold, before)
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)

@@ -85,7 +85,8 @@ def load_files(log: VersionLog, rows: DataFrame, files: DataFrame, batch: int, a
     """Writes the typed versions of the files' rows, and which files they are.
 
     ``files`` has file_id and landing day. No row is received before its file lands, so
-    the scan skips what was received earlier or lies outside the files' range of ids.
+    the scan skips what was received earlier or lies outside the files' range of ids. The
+    list of files is sent to every task, so that the rows themselves are not shuffled.
     """
     first, last, since, unnamed = files.agg(
         F.min("file_id"), F.max("file_id"), F.min(DAY), F.max(F.isnull("file_id") | F.isnull(DAY))
@@ -94,7 +95,7 @@ def load_files(log: VersionLog, rows: DataFrame, files: DataFrame, batch: int, a
         since = F.col("received_at").isNull() | (F.col("received_at") >= ntz_literal(since))
         rows = rows.filter(F.col("file_id").between(first, last) & since)
     files = files.select("file_id")
-    chosen = files.withColumnRenamed("file_id", "_file")
+    chosen = F.broadcast(files.withColumnRenamed("file_id", "_file"))
     typed = cleaning.type_sales(rows.join(chosen, F.col("file_id").eqNullSafe(F.col("_file")), "left_semi"))
     keyed = typed.filter(F.col("transaction_id").isNotNull())
     log.write(batch, keyed.withColumn("ingested_at", cleaning.ingest_stamp(at)))

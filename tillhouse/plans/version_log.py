@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import first_per_key
+from tillhouse.operators.cleaning import first_per_key, gathered
 
 RECORD = (
     "batch long, base long, base_high timestamp_ntz, high timestamp_ntz, "
@@ -93,7 +93,8 @@ class VersionLog:
 
     def chosen(self, base: int, last: int) -> DataFrame:
         """One version per key: the one that counts."""
-        return first_per_key(self.versions(base, last), [self.key], self.order)
+        versions = gathered(self.versions(base, last), self.key, [self.key], self.order)
+        return first_per_key(versions, [self.key], self.order)
 
     def start_base(self, batch: int, rows: DataFrame) -> None:
         """Writes the versions that later batches are chosen against."""
