@@ -17,6 +17,11 @@ def _below_shuffles(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
 
 
+def test_rejections_shuffle_till_rows_once(spark, small_folder):
+    plan = _below_shuffles(cleaning.sales_rejections(Landing(spark, small_folder).transactions))
+    assert len(plan) == 1 and "Sort" not in plan[0]
+
+
 def test_versions_of_a_log_are_not_sorted_before_the_shuffle(spark, small_folder):
     root = new_run_root(spark, "test-log-plan")
     silver = incremental.incremental_sales_upsert(spark, Landing(spark, small_folder), root, days_per_batch=400)
