@@ -22,6 +22,11 @@ def test_rejections_shuffle_till_rows_once(spark, small_folder):
     assert len(plan) == 1 and "Sort" not in plan[0]
 
 
+def test_version_history_shuffles_till_rows_once(spark, small_folder):
+    plan = _below_shuffles(history.sales_version_history(Landing(spark, small_folder).transactions))
+    assert len(plan) == 1 and "Sort" not in plan[0]
+
+
 def test_versions_of_a_log_are_not_sorted_before_the_shuffle(spark, small_folder):
     root = new_run_root(spark, "test-log-plan")
     silver = incremental.incremental_sales_upsert(spark, Landing(spark, small_folder), root, days_per_batch=400)

@@ -20,12 +20,12 @@ def sales_version_history(raw: DataFrame) -> DataFrame:
     A later arrival always takes over, so a transaction is first reduced to the version
     that counts at each moment of arrival. Moments that change nothing are then left
     out. A sale has no row while its version is invalid. ``valid_to`` is NULL for the
-    states that still hold.
+    states that still hold. All of it happens where a transaction's rows were brought together.
     """
     keyed = cleaning.type_sales(raw).filter(F.col("transaction_id").isNotNull())
-    moments = cleaning.first_per_key(
-        keyed, ["transaction_id", "received_at"], cleaning.sale_version_order()
-    ).withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+    moment, order = ["transaction_id", "received_at"], cleaning.sale_version_order()
+    together = cleaning.gathered(keyed, "transaction_id", moment, order)
+    moments = cleaning.first_per_key(together, moment, order).withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
     in_time = Window.partitionBy("transaction_id").orderBy("received_at")
     state = F.when(cleaning.valid_revenue(), _values())
     changes = (
