@@ -27,8 +27,30 @@ def test_version_history_shuffles_till_rows_once(spark, small_folder):
     assert len(plan) == 1 and "Sort" not in plan[0]
 
 
+def test_withdrawal_shuffles_till_rows_once(spark, small_folder):
+    landing = Landing(spark, small_folder)
+    withdrawn = spark.createDataFrame([(3,), (4,)], "file_id long").coalesce(1)
+    plan = _below_shuffles(history.versions_around_withdrawal(landing.transactions, withdrawn))
+    assert "Sort" not in "".join(plan) and sum("transaction_id" in p.split("\n")[0] for p in plan) == 1
+
+
 def test_versions_of_a_log_are_not_sorted_before_the_shuffle(spark, small_folder):
     root = new_run_root(spark, "test-log-plan")
     silver = incremental.incremental_sales_upsert(spark, Landing(spark, small_folder), root, days_per_batch=400)
     plan = _below_shuffles(silver)
     assert len(plan) == 1 and "Sort" not in plan[0]
+
+
+def test_crowded_ids_give_the_same_rows(spark, small_folder, monkeypatch):
+    raw = Landing(spark, small_folder).transactions
+    withdrawn = raw.select("file_id").distinct().filter("file_id % 3 = 0")
+
+    def results():
+        found = [cleaning.sales_rejections(raw), history.sales_version_history(raw)]
+        found.append(history.versions_around_withdrawal(raw, withdrawn))
+        return [sorted(map(str, df.select(sorted(df.columns)).collect())) for df in found]
+
+    usual = results()
+    monkeypatch.setattr(cleaning, "CROWD", 1)  # every repeated id is crowded
+    assert cleaning.crowded_keys(raw, "transaction_id")
+    assert results() == usual

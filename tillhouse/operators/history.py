@@ -40,9 +40,23 @@ def sales_version_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales_without_files(raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Clean sales over the till rows of all files but those in ``withdrawn`` (file_id)."""
-    return cleaning.clean_sales(raw.join(withdrawn, "file_id", "left_anti"))
+def versions_around_withdrawal(raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The typed till rows that count over all files (``before``), or without ``withdrawn`` ones (``after``).
+
+    ``withdrawn`` holds file_ids. Both choices are made in one pass over a transaction's
+    rows, so only transactions that lose the row that counted have two rows here.
+    """
+    files = F.broadcast(withdrawn.select("file_id", F.lit(True).alias("_gone")).distinct())
+    typed = cleaning.type_sales(raw).filter(F.col("transaction_id").isNotNull())
+    marked = typed.join(files, "file_id", "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
+    order = cleaning.sale_version_order()
+    together = cleaning.gathered(marked, "transaction_id", ["transaction_id", "_gone"], order)
+    latest_first = Window.partitionBy("transaction_id").orderBy(*order)
+    left = F.count_if(~F.col("_gone")).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = together.withColumns(
+        {"before": F.row_number().over(latest_first) == 1, "after": ~F.col("_gone") & (left == 1)}
+    )
+    return chosen.filter("before OR after").drop("_gone")
 
 
 def changed_sales(before: DataFrame, after: DataFrame) -> DataFrame:
