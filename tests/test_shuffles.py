@@ -54,3 +54,8 @@ def test_crowded_ids_give_the_same_rows(spark, small_folder, monkeypatch):
     monkeypatch.setattr(cleaning, "CROWD", 1)  # every repeated id is crowded
     assert cleaning.crowded_keys(raw, "transaction_id")
     assert results() == usual
+
+
+def test_csv_files_are_bounded(spark, tmp_path):
+    assert write_csv(spark.range(10).coalesce(1), f"{tmp_path}/rows", file_rows=4) == 10
+    assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 3
