@@ -59,3 +59,11 @@ def test_crowded_ids_give_the_same_rows(spark, small_folder, monkeypatch):
 def test_csv_files_are_bounded(spark, tmp_path):
     assert write_csv(spark.range(10).coalesce(1), f"{tmp_path}/rows", file_rows=4) == 10
     assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 3
+
+
+def test_values_are_parsed_without_repeating_slow_steps(spark):
+    rows = spark.createDataFrame([("2024-02-29", "1.5")], "d string, x string")
+    parsed = rows.select(parse_iso_date("d").alias("d"), parse_double("x").alias("x"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and "translate" not in plan and plan.count("RLIKE") == 2
+    assert parsed.select(F.col("d").cast("string"), "x").first() == ("2024-02-29", 1.5)
