@@ -37,6 +37,14 @@ def test_gold_upkeep_equals_a_rebuild_after_stops(spark, odd_folder):
         assert sum(r.rows_added - r.rows_removed for r in reports if r.mart_name == name) == want.count()
 
 
+def test_gold_upkeep_gathers_the_sales_of_all_loads_once(spark, odd_folder, monkeypatch):
+    inputs, calls, gathered = jobs.CleanInputs(spark, odd_folder), [], gold_upkeep.cleaning.gathered
+    monkeypatch.setattr(gold_upkeep.cleaning, "gathered", lambda *a: calls.append(a) or gathered(*a))
+    upkeep = gold_upkeep.GoldUpkeep(spark, new_run_root(spark, "test-upkeep"), inputs.stores, inputs.products)
+    report = gold_upkeep.refresh_gold_incrementally(inputs.landing.transactions, upkeep, max_loads=2)
+    assert report.count() == 8 and len(calls) == 1
+
+
 def test_gold_upkeep_matches_reference_sql(spark, small_folder):
     job, sql = jobs.refresh_gold_incrementally_job, gold_upkeep_sql.REFRESH_GOLD_INCREMENTALLY_SQL
     assert_same_rows(job(spark, small_folder), small_folder, sql)
@@ -142,6 +150,21 @@ def test_copies_are_compared_only_where_they_differ(spark, odd_folder):
     assert table_copies.compare_copies(one, other, "k").count() == 2
 
 
+def test_few_rows_are_marked_beside_those_looked_for(spark):
+    table = spark.range(20_000).withColumn("hash", F.xxhash64("id"))
+    wanted = table.filter("id % 100 = 7").select("hash")
+    for bits, most in ((1 << 20, 220), (1 << 15, 400)):
+        found = {r.id for r in table_copies.marked(table, F.col("hash"), wanted, bits).filter("_marked").collect()}
+        assert {i for i in range(20_000) if i % 100 == 7} <= found and len(found) <= most
+    assert table_copies.marked(table, F.col("hash"), wanted.limit(0)).filter("_marked").isEmpty()
+
+
+def test_distinct_rows_keep_nulls_apart_from_text(spark):
+    rows = [(1, None, "x"), (1, "x", None), (1, "x", None), (2, "", None), (2, None, None), (2, None, None)]
+    found = table_copies.distinct_rows(spark.createDataFrame(rows, "k long, a string, b string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, set(rows)))
+
+
 def test_a_late_event_joins_two_visits(spark):
     at = lambda minutes: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
     rows = [(1, at(0), 7, "view"), (2, at(30), 7, "purchase"), (3, at(61), 7, "view"), (3, at(61), 7, "view"), (4, None, 7, "view"), (5, at(61), None, "view")]

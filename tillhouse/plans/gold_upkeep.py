@@ -1,20 +1,22 @@
 """The four gold marts kept current load by load, from the sales that each load changes.
 
-A load is a set of till rows. Its latest version of each transaction is compared with the
-one that counted before: the old sale is taken back, and the new one added, in the sums
-per store, product and month that the marts are made of. Sales that a load doesn't touch
-are not summed again, and of earlier versions only those of its transactions are shuffled.
-
-Each load writes its versions, sums and marts into folders of its own and is then
-recorded. A load that stopped part-way has no record; its next run replaces its folders.
+A load is a set of till rows: those received in one month. Its latest version of each
+transaction is compared with the one that counted before: the old sale is taken back, and
+the new one added, in the sums per store, product and month that the marts are made of.
+Sales that a load doesn't touch are not summed again. A run that takes in several loads
+finds the changes of all of them in one shuffle by transaction.
+
+A run writes its versions, and each load its sums and marts, into folders of their own.
+Each load is then recorded. What a stopped run left unrecorded isn't read again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_to_eur
@@ -26,6 +28,12 @@ from tillhouse.sources.files import stored
 
 KEY = "transaction_id"
 SIGN = "_sign"
+#: The month that a version was received in. Of two versions, that of the later month counts.
+LOAD = "_load"
+#: The version that a load replaced.
+BEFORE = "_before"
+#: What the marts need of a sale.
+SALE = ["store_id", "product_id", "order_date", "quantity", "revenue_eur"]
 #: How many of the summed sales have a quantity: without any, the units are NULL.
 FILLED = "_filled"
 MEASURES = [CENTS, COUNT, UNITS, FILLED]
@@ -82,7 +90,7 @@ class GoldUpkeep:
     def __init__(self, spark: SparkSession, root: str, stores: DataFrame, products: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = VersionLog(spark, f"{self.root}/state/gold_versions", KEY, cleaning.sale_version_order())
+        self.log = VersionLog(spark, f"{self.root}/state/loads", KEY, cleaning.sale_version_order())
         self.builders: dict[str, Callable[[DataFrame], DataFrame]] = {
             "revenue_by_store": lambda sums: marts.store_mart(sums, stores),
             "revenue_by_category": lambda sums: marts.category_mart(sums, products),
@@ -100,31 +108,57 @@ class GoldUpkeep:
     def _folder(self, kind: str, name: str, load: int) -> str:
         return f"{self.root}/{kind}/{name}/load={load}"
 
-    def changes(self, rows: DataFrame, load: int) -> DataFrame:
-        """The valid sales that a load adds (``_sign`` 1) and takes back (-1)."""
-        new = self.log.write(load, cleaning.latest_sale_versions(rows))
-        signed = lambda versions, sign: versions.filter(cleaning.valid_revenue()).withColumn(SIGN, F.lit(sign).cast("long"))
-        if load == 0:
-            return self._dated(signed(new, 1))
-        known = self.log.versions(-1, load - 1).join(new.select(KEY), KEY, "left_semi")
-        before = stored(cleaning.first_per_key(known, [KEY], self.log.order), "gold-before")
-        after = cleaning.first_per_key(before.unionByName(new), [KEY], self.log.order)
-        return self._dated(signed(after, 1).unionByName(signed(before, -1)))
-
-    @staticmethod
-    def _dated(sales: DataFrame) -> DataFrame:
-        return sales.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-
-    def apply(self, rows: DataFrame, month: _dt.date) -> list[tuple]:
-        """Takes in the next load, writes the marts, and tells how the rows of each changed."""
-        last = self.log.last()
-        load = 0 if last is None else last.batch + 1
-        changes = stored(
-            signed_sums(self.changes(rows, load), ["store_id", "product_id", "year", "month"]), "gold-changes"
+    def known(self) -> DataFrame | None:
+        """The versions of all recorded loads; None before the first."""
+        log = self.log.records()
+        if log is None:
+            return None
+        runs = log.groupBy("base").agg(F.max("closed_through").alias("through")).collect()
+        parts = [self.log.batch(r.base).filter(F.col(LOAD) <= F.lit(r.through)) for r in runs]
+        return reduce(DataFrame.unionByName, parts).drop(BEFORE)
+
+    def changes(self, rows: DataFrame, first: int, months: list[_dt.date]) -> dict[str, DataFrame]:
+        """What the loads of ``months`` change in each of the sums, by load.
+
+        ``first`` is the number of the first of these loads; rows without an arrival time are its.
+        """
+        load = F.coalesce(F.trunc(F.to_date("received_at"), "month"), F.lit(months[0]))
+        versions = cleaning.type_sales(rows).filter(F.col(KEY).isNotNull()).withColumn(LOAD, load)
+        known = self.known()
+        if known is not None:
+            versions = versions.unionByName(known, allowMissingColumns=True)
+        keys = [KEY, LOAD]
+        latest = cleaning.first_per_key(
+            cleaning.gathered(versions, KEY, keys, self.log.order), keys, self.log.order
+        ).select(*keys, *SALE)
+        before = F.lag(F.struct(*SALE)).over(Window.partitionBy(KEY).orderBy(LOAD))
+        new = self.log.write(first, latest.withColumn(BEFORE, before).filter(F.col(LOAD) >= F.lit(months[0])))
+
+        def signed(sign: int, of: str = "") -> Column:
+            return F.struct(F.lit(sign).cast("long").alias(SIGN), *[F.col(of + c).alias(c) for c in SALE])
+
+        # Without a version before, that one's revenue is NULL, and so not valid.
+        sales = new.select(LOAD, F.inline(F.array(signed(1), signed(-1, f"{BEFORE}.")))).filter(cleaning.valid_revenue())
+        dated = sales.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+        return run_together(
+            {
+                name: (lambda name=name, by=by: stored(signed_sums(dated, [LOAD, *by]), f"gold-changes-{name}"))
+                for name, by in TOTALS.items()
+            }
         )
 
+    def apply(self, rows: DataFrame, months: list[_dt.date]) -> list[tuple]:
+        """Takes in the rows received in the next ``months``, a load each; see ``apply_load``."""
+        last = self.log.last()
+        first = 0 if last is None else last.batch + 1
+        changes = self.changes(rows, first, months)
+        return [row for i, month in enumerate(months) for row in self.apply_load(changes, first, first + i, month)]
+
+    def apply_load(self, changes: dict[str, DataFrame], first: int, load: int, month: _dt.date) -> list[tuple]:
+        """Writes the marts as of a load, and tells how the rows of each changed."""
+
         def add_up(name: str) -> None:
-            parts = changes.select(*TOTALS[name], *MEASURES)
+            parts = changes[name].filter(F.col(LOAD) == F.lit(month)).select(*TOTALS[name], *MEASURES)
             if load:
                 parts = parts.unionByName(self.spark.read.parquet(self._folder("state/sums", name, load - 1)))
             sums = parts.groupBy(*TOTALS[name]).agg(*[F.sum(m).alias(m) for m in MEASURES])
@@ -144,7 +178,8 @@ class GoldUpkeep:
         months = self.spark.read.parquet(self._folder("state/sums", "month", load))
         total = months.agg(F.coalesce(cents_to_eur(F.sum(CENTS)), F.lit(0.0))).first()[0]
         report = run_together({name: (lambda name=name: rebuild(name)) for name in MARTS})
-        self.log.record(Record(load, closed_through=month), run_timestamp())
+        # Its versions are in the folder of the run's first load.
+        self.log.record(Record(load, base=first, closed_through=month), run_timestamp())
         return list(report.values())
 
 
@@ -160,12 +195,12 @@ def refresh_gold_incrementally(
     month = F.trunc(F.to_date("received_at"), "month")
     months = [r[0] for r in transactions.select(month.alias("m")).distinct().orderBy("m").collect() if r[0]]
     last = upkeep.log.last()
-    report = []
-    for i, m in enumerate(months[:max_loads] if last is None else [m for m in months if m > last.closed_through][:max_loads]):
-        # A range of the column itself, so that files of other months are not read.
-        start, stop = F.lit(m).cast("timestamp_ntz"), F.add_months(F.lit(m), 1).cast("timestamp_ntz")
-        wanted = (F.col("received_at") >= start) & (F.col("received_at") < stop)
-        if last is None and i == 0:
-            wanted |= F.col("received_at").isNull()
-        report += upkeep.apply(transactions.filter(wanted), m)
-    return upkeep.spark.createDataFrame(report, REPORT)
+    months = (months if last is None else [m for m in months if m > last.closed_through])[:max_loads]
+    if not months:
+        return upkeep.spark.createDataFrame([], REPORT)
+    # A range of the column itself, so that files of other months are not read.
+    start, stop = F.lit(months[0]).cast("timestamp_ntz"), F.add_months(F.lit(months[-1]), 1).cast("timestamp_ntz")
+    wanted = (F.col("received_at") >= start) & (F.col("received_at") < stop)
+    if last is None:
+        wanted |= F.col("received_at").isNull()
+    return upkeep.spark.createDataFrame(upkeep.apply(transactions.filter(wanted), months), REPORT)

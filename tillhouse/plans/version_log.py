@@ -72,6 +72,10 @@ class VersionLog:
         rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def batch(self, batch: int) -> DataFrame:
+        """The versions of one batch."""
+        return self.spark.read.parquet(f"{self.path}/batch={batch}")
+
     def write_files(self, batch: int, files: DataFrame) -> None:
         """Writes the file_ids of a batch; they count as loaded once it is recorded."""
         files.write.mode("overwrite").parquet(f"{self.path}/files/batch={batch}")
