@@ -57,6 +57,12 @@ def test_product_sets_equal_plain_counting(spark):
     assert product_sets(spark, [], parts, 0.1) == {}
 
 
+def test_equal_baskets_are_grown_as_one(spark):
+    whole = spark.createDataFrame([(0, [1, 2, 3], 1)] * 50 + [(0, [4], 1)], "set long, rest array<long>, n long")
+    rests = baskets._merged(baskets._grown(whole).withColumn("set", F.col("item"))).collect()
+    assert sorted((r.set, r.rest, r.n) for r in rests) == [(1, [2, 3], 50), (2, [3], 50)]
+
+
 def test_similar_names_equal_comparing_all(spark):
     rng = random.Random(5)
     names = ["", " ", "a", "A ", "ab", "é𝄞x", "É𝄞X", None, None, "Melk halfvol", "melk  Halfvol", "x" * 3000]
