@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tokens import text_encoder
+from tillhouse.llm.tokens import TextEncoder, default_vocabulary, text_encoder
 
 # Made-up texts with contractions, marks, special strings and unusual white space.
 TEXTS = [
@@ -27,3 +27,10 @@ def test_ids_equal_the_library(vocabulary):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == expected, text
     empty, none = text_encoder(path).encode(pa.array([], pa.string()))
     assert empty.tolist() == [0] and len(none) == 0 and isinstance(none, np.ndarray)
+
+
+def test_few_words_are_kept_between_batches():
+    encoder = TextEncoder(default_vocabulary())
+    for start in range(0, 400_000, 20_000):  # made-up words, each of them new
+        encoder.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 20_000))]))
+        assert len(encoder._cache) <= 130_000 and len(encoder._pieces) <= 130_000

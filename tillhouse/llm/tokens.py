@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+#: Words whose ids a process keeps, twice over; with 400,000 they took 150 MB of each process.
+CACHED_WORDS = 100_000
 
 # One run of Latin letters, then perhaps a run of marks: such a word is two
 # pieces for the vocabulary's model, without normalising it again.
