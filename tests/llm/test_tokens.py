@@ -34,3 +34,12 @@ def test_few_words_are_kept_between_batches():
     for start in range(0, 400_000, 20_000):  # made-up words, each of them new
         encoder.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 20_000))]))
         assert len(encoder._cache) <= 130_000 and len(encoder._pieces) <= 130_000
+
+
+def test_words_of_a_large_batch_are_known_in_the_next():
+    encoder = TextEncoder(default_vocabulary())
+    column = pa.array([" ".join(f"w{i}" for i in range(120_000))])  # made-up words
+    bounds, ids = encoder.encode(column)
+    encoder._tokenizer = None
+    again = encoder.encode(column)
+    assert (again[0] == bounds).all() and (again[1] == ids).all()
