@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parse import parse_double, parse_iso_date
-from tillhouse.operators import cleaning, history
+from tillhouse.operators import cleaning, history, levels
 from tillhouse.plans import incremental
 from tillhouse.session import new_run_root
 from tillhouse.sources.files import write_csv
@@ -41,6 +43,21 @@ def test_versions_of_a_log_are_not_sorted_before_the_shuffle(spark, small_folder
     assert len(plan) == 1 and "Sort" not in plan[0]
 
 
+def test_sale_versions_are_sorted_by_the_hash_of_their_id(spark, small_folder):
+    versions = cleaning.latest_sale_versions(Landing(spark, small_folder).transactions)
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    hashed = re.search(r"xxhash64\(transaction_id#\d+, 42\) AS (_\w+#\d+L?)", plan)
+    sorts = re.findall(r"Sort \[(\S+) ASC", plan)
+    assert hashed and sorts and set(sorts) == {hashed[1]}
+    assert versions.count() == versions.select("transaction_id").distinct().count()
+
+
+def test_levels_are_searched_in_many_tasks(spark, small_folder):
+    found = levels.store_revenue_levels(cleaning.clean_sales(Landing(spark, small_folder).transactions))
+    tasks = {r.task for r in found.select(F.spark_partition_id().alias("task")).collect()}
+    assert len(tasks) > 4
+
+
 def test_crowded_ids_give_the_same_rows(spark, small_folder, monkeypatch):
     raw = Landing(spark, small_folder).transactions
     withdrawn = raw.select("file_id").distinct().filter("file_id % 3 = 0")

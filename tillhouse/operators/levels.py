@@ -49,6 +49,8 @@ def store_revenue_levels(sales: DataFrame) -> DataFrame:
     """One row per store and level of its daily revenue; sales without a store or date don't count.
 
     Sales are summed per store and day first, so a task sees a store's days and not its sales.
+    These are few rows with much work each, so their number of tasks is given: Spark would
+    choose it by their size.
     """
     dated = sales.filter(F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
     days = dated.groupBy("store_id", "order_date").agg(F.sum(cents("revenue_eur")).alias("cents"))
@@ -71,4 +73,5 @@ def store_revenue_levels(sales: DataFrame) -> DataFrame:
             }
         )
 
-    return days.groupBy("store_id").applyInPandas(of, LEVELS)
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return days.repartition(tasks, "store_id").groupBy("store_id").applyInPandas(of, LEVELS)
